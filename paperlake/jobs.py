@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paperlake.operators import silver as S
 from paperlake.plans import batch_reports as R
+from paperlake.plans import warehouse_reports as W
 from paperlake.sources import csv_files
 from paperlake.sources.tables import fresh_dir, read_table
 
@@ -90,3 +91,69 @@ def late_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_title_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.duplicate_title_forms(S.bronze_to_silver(_raw(spark, data_dir)))
+
+
+# Warehouse reports
+
+
+def _wh(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, name)
+
+
+def publication_timeline(spark: SparkSession, data_dir: str, grain: str = "month") -> DataFrame:
+    return W.publication_timeline(_wh(spark, data_dir, "stored_papers"), grain)
+
+
+def publishing_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.publishing_velocity(_wh(spark, data_dir, "stored_papers"))
+
+
+def velocity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.velocity_anomalies(_wh(spark, data_dir, "stored_papers"))
+
+
+def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.category_growth(_wh(spark, data_dir, "stored_papers"), _wh(spark, data_dir, "stored_categories"))
+
+
+def category_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.category_rank_by_year(_wh(spark, data_dir, "stored_papers"), _wh(spark, data_dir, "stored_categories"))
+
+
+def category_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.category_share_by_year(_wh(spark, data_dir, "stored_papers"), _wh(spark, data_dir, "stored_categories"))
+
+
+def rolling_year_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.rolling_year_papers(_wh(spark, data_dir, "stored_papers"), _wh(spark, data_dir, "stored_categories"))
+
+
+def quarter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.quarter_summary(
+        _wh(spark, data_dir, "stored_papers"),
+        _wh(spark, data_dir, "stored_dates"),
+        _wh(spark, data_dir, "stored_categories"),
+    )
+
+
+def warehouse_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.warehouse_papers(
+        _wh(spark, data_dir, "stored_papers"),
+        _wh(spark, data_dir, "stored_categories"),
+        _wh(spark, data_dir, "stored_dates"),
+        _wh(spark, data_dir, "stored_paper_authors"),
+    )
+
+
+def fact_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.fact_key_conflicts(_wh(spark, data_dir, "stored_papers"))
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.orphan_references(
+        _wh(spark, data_dir, "stored_papers"),
+        _wh(spark, data_dir, "stored_paper_authors"),
+        _wh(spark, data_dir, "stored_categories"),
+        _wh(spark, data_dir, "stored_dates"),
+        _wh(spark, data_dir, "stored_authors"),
+    )
