@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paperlake.operators import graph as G
 from paperlake.operators import silver as S
+from paperlake.plans import author_reports as A
 from paperlake.plans import batch_reports as R
 from paperlake.plans import warehouse_reports as W
 from paperlake.sources import csv_files
@@ -157,3 +159,62 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
         _wh(spark, data_dir, "stored_dates"),
         _wh(spark, data_dir, "stored_authors"),
     )
+
+
+# Co-authorship network and author analytics
+
+
+def coauthor_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.coauthor_edges(_wh(spark, data_dir, "stored_paper_authors"))
+
+
+def coauthor_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.coauthor_degree(_wh(spark, data_dir, "stored_paper_authors"))
+
+
+def coauthor_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.coauthor_triangles(_wh(spark, data_dir, "stored_paper_authors"))
+
+
+def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.coauthor_components(_wh(spark, data_dir, "stored_paper_authors"))
+
+
+def collaboration_distance(spark: SparkSession, data_dir: str, source: int | None = None) -> DataFrame:
+    return G.collaboration_distance(_wh(spark, data_dir, "stored_paper_authors"), source)
+
+
+def author_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.author_pagerank(_wh(spark, data_dir, "stored_paper_authors"))
+
+
+def author_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.author_profile(
+        _wh(spark, data_dir, "stored_authors"),
+        _wh(spark, data_dir, "stored_paper_authors"),
+        _wh(spark, data_dir, "stored_papers"),
+    )
+
+
+def new_authors_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.new_authors_per_year(_wh(spark, data_dir, "stored_paper_authors"), _wh(spark, data_dir, "stored_papers"))
+
+
+def author_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.author_category_affinity(
+        _wh(spark, data_dir, "stored_paper_authors"),
+        _wh(spark, data_dir, "stored_papers"),
+        _wh(spark, data_dir, "stored_categories"),
+    )
+
+
+def top_active_authors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return A.top_active_authors(_wh(spark, data_dir, "stored_paper_authors"), _wh(spark, data_dir, "stored_authors"), k)
+
+
+def top_coauthor_pairs(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    return A.top_coauthor_pairs(_wh(spark, data_dir, "stored_paper_authors"), _wh(spark, data_dir, "stored_authors"), k)
+
+
+def author_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.author_name_variants(_wh(spark, data_dir, "stored_authors"))
