@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paperlake.operators import dimensions as D
 from paperlake.operators import graph as G
 from paperlake.operators import silver as S
 from paperlake.plans import author_reports as A
 from paperlake.plans import batch_reports as R
+from paperlake.plans import star_load as L
 from paperlake.plans import warehouse_reports as W
 from paperlake.sources import csv_files
 from paperlake.sources.tables import fresh_dir, read_table
+from paperlake.sources.warehouse import WAREHOUSE_TABLES, ParquetWarehouse
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,3 +221,43 @@ def top_coauthor_pairs(spark: SparkSession, data_dir: str, k: int = 50) -> DataF
 
 def author_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.author_name_variants(_wh(spark, data_dir, "stored_authors"))
+
+
+# Star schema
+
+
+def new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.new_categories(_batch(spark, data_dir), _wh(spark, data_dir, "stored_categories"))
+
+
+def new_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.new_authors(_batch(spark, data_dir), _wh(spark, data_dir, "stored_authors"))
+
+
+def new_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.new_dates(_batch(spark, data_dir), _wh(spark, data_dir, "stored_dates"))
+
+
+def category_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.category_resolution(_batch(spark, data_dir), _wh(spark, data_dir, "stored_categories"))
+
+
+def fact_papers_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.fact_papers_reference(_batch(spark, data_dir), _wh(spark, data_dir, "stored_categories"))
+
+
+def paper_author_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.paper_author_bridge(_batch(spark, data_dir), _wh(spark, data_dir, "stored_authors"))
+
+
+def seeded_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> ParquetWarehouse:
+    """A new Parquet warehouse holding a copy of the stored tables of ``data_dir``."""
+    warehouse = ParquetWarehouse(spark, root or fresh_dir(spark, "warehouse"))
+    warehouse.seed({name: _wh(spark, data_dir, name) for name in WAREHOUSE_TABLES})
+    return warehouse
+
+
+def star_schema_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the landed batch into a copy of the stored warehouse; return the appended facts."""
+    warehouse = seeded_warehouse(spark, data_dir, warehouse_dir)
+    return L.load_star_schema(_batch(spark, data_dir), warehouse)
