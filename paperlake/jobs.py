@@ -17,7 +17,8 @@ from paperlake.plans import author_reports as A
 from paperlake.plans import batch_reports as R
 from paperlake.plans import star_load as L
 from paperlake.plans import warehouse_reports as W
-from paperlake.sources import csv_files
+from paperlake.plans import feed_reports as FR
+from paperlake.sources import csv_files, feeds
 from paperlake.sources.tables import fresh_dir, read_table
 from paperlake.sources.warehouse import WAREHOUSE_TABLES, ParquetWarehouse
 
@@ -261,3 +262,35 @@ def star_schema_load(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     """Load the landed batch into a copy of the stored warehouse; return the appended facts."""
     warehouse = seeded_warehouse(spark, data_dir, warehouse_dir)
     return L.load_star_schema(_batch(spark, data_dir), warehouse)
+
+
+# Feed ingestion
+
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_pages")
+
+
+def atom_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.atom_entries(_pages(spark, data_dir))
+
+
+def feed_page_admission(spark: SparkSession, data_dir: str, target: int = 2000) -> DataFrame:
+    return feeds.feed_page_admission(_pages(spark, data_dir), target)
+
+
+def rejected_feed_entries(spark: SparkSession, data_dir: str, policy: str = "entry") -> DataFrame:
+    return feeds.rejected_entries(feeds.used_entries(_pages(spark, data_dir)), policy)
+
+
+def feed_page_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FR.feed_page_health(_pages(spark, data_dir))
+
+
+def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FR.ingest_summary(_pages(spark, data_dir))
+
+
+def feed_to_bronze(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write bronze CSV per run, quarantine and counts; return the bronze rows."""
+    return FR.harvest_to_bronze(_pages(spark, data_dir), out_dir or fresh_dir(spark, "harvest"))
