@@ -10,9 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paperlake import schemas
+
 from paperlake.operators import dimensions as D
 from paperlake.operators import graph as G
+from paperlake.operators import sketches as K
+from paperlake.operators import text_mining as TM
 from paperlake.operators import silver as S
+from paperlake.plans import archive as AR
 from paperlake.plans import author_reports as A
 from paperlake.plans import batch_reports as R
 from paperlake.plans import star_load as L
@@ -294,3 +299,35 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_bronze(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write bronze CSV per run, quarantine and counts; return the bronze rows."""
     return FR.harvest_to_bronze(_pages(spark, data_dir), out_dir or fresh_dir(spark, "harvest"))
+
+
+# Sketches, archive, round trip and term trends
+
+
+def approx_distinct_authors_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.approx_distinct_authors_by_year(_batch(spark, data_dir))
+
+
+def approx_abstract_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.approx_abstract_length_quantiles(_batch(spark, data_dir))
+
+
+def approx_heavy_authors(spark: SparkSession, data_dir: str, phi: float = 0.001) -> DataFrame:
+    return K.approx_heavy_authors(_batch(spark, data_dir), phi)
+
+
+def silver_archive(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Replace the silver archive with the batch, then read it back."""
+    path = archive_dir or fresh_dir(spark, "silver_archive")
+    AR.write_silver_archive(_batch(spark, data_dir), path)
+    return AR.read_silver_archive(spark, path)
+
+
+def bronze_roundtrip(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Write the landed bronze rows as CSV and read them back."""
+    bronze = _raw(spark, data_dir).select(*schemas.BRONZE_COLUMNS)
+    return AR.bronze_roundtrip(bronze, csv_dir or fresh_dir(spark, "bronze_csv"))
+
+
+def trending_title_terms(spark: SparkSession, data_dir: str, year: int | None = None, k: int = 25) -> DataFrame:
+    return TM.trending_title_terms(_batch(spark, data_dir), year, k)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlake.functions import columns as C
-from paperlake.operators.silver import distinct_rows, over_silver_batch
+from paperlake.operators.silver import SILVER_ALL_ROWS_SQL, distinct_rows, over_silver_batch
 
 
 def collaboration_index(silver: DataFrame) -> DataFrame:
@@ -323,3 +323,11 @@ def duplicate_title_forms(silver_all: DataFrame) -> DataFrame:
             "distinct_abstracts",
         )
     )
+
+
+DUPLICATE_TITLE_FORMS_SQL = """
+WITH silver AS ({silver})
+SELECT sha256(Title_Cleaned) AS paper_id, Title_Cleaned, count(DISTINCT Title) AS raw_forms, count(*) AS rows,
+  count(DISTINCT Abstract_Cleaned) AS distinct_abstracts
+FROM silver GROUP BY Title_Cleaned HAVING count(DISTINCT Title) >= 2
+""".format(silver=SILVER_ALL_ROWS_SQL)
