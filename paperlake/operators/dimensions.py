@@ -182,7 +182,7 @@ FROM silver LEFT JOIN stored_categories c ON c.category_name = silver.Main_Categ
 )
 
 
-def first_row_per_paper(silver: DataFrame) -> DataFrame:
+def first_row_per_paper(silver: DataFrame, order: tuple[str, ...] = ("ingest_seq",)) -> DataFrame:
     """Each paper id's silver row with the smallest ``ingest_seq``, as fact columns plus author names.
 
     A struct minimum aggregated map-side, so a title repeated across much of the batch
@@ -191,7 +191,7 @@ def first_row_per_paper(silver: DataFrame) -> DataFrame:
     keyed = silver.select(
         C.paper_id(F.col("Title_Cleaned")).alias("paper_id"),
         F.struct(
-            F.col("ingest_seq"),
+            *[F.col(c).alias(f"_order{i}") for i, c in enumerate(order)],
             F.col("Title_Cleaned").alias("title"),
             F.col("Abstract_Cleaned").alias("abstract"),
             C.date_key(F.col("Publish_Date_Parsed")).cast("int").alias("publish_date_id"),
@@ -202,7 +202,11 @@ def first_row_per_paper(silver: DataFrame) -> DataFrame:
             C.trimmed_names(F.col("Authors_Array")).alias("names"),
         ).alias("row"),
     )
-    return keyed.groupBy("paper_id").agg(F.min("row").alias("row")).select("paper_id", "row.*")
+    fields = ["title", "abstract", "publish_date_id", "category_name", "title_word_count", "abstract_word_count",
+              "author_count", "names"]
+    return keyed.groupBy("paper_id").agg(F.min("row").alias("row")).select(
+        "paper_id", *[F.col(f"row.{f}").alias(f) for f in fields]
+    )
 
 
 def author_ids_by_name(authors: DataFrame) -> DataFrame:

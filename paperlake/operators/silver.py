@@ -23,19 +23,23 @@ def distinct_rows(bronze: DataFrame) -> DataFrame:
     return bronze.dropDuplicates(["ingest_seq"])
 
 
-def dedup_first_title(bronze: DataFrame) -> DataFrame:
+def dedup_first_title(bronze: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Keep the row with the smallest ``ingest_seq`` for each exact raw title.
 
+    ``within`` names extra grouping columns, such as ``source_file`` to deduplicate
+    each landed file on its own.
+
     Titles compare byte for byte; NULL titles form one group of their own. The minimum
     of a struct led by ``ingest_seq`` is computed with partial aggregation before the
     shuffle, so a title repeated across a large share of the landing does not pile its
     rows onto one task. Copies of one ``ingest_seq`` collapse in the same pass.
     """
     cols = bronze.columns
-    others = [c for c in cols if c not in ("ingest_seq", "Title")]
+    keys = ["Title", *within]
+    others = [c for c in cols if c not in ("ingest_seq", *keys)]
     first = F.min(F.struct("ingest_seq", *others)).alias("first")
-    return bronze.groupBy("Title").agg(first).select(
-        *[F.col("Title") if c == "Title" else F.col(f"first.{c}").alias(c) for c in cols]
+    return bronze.groupBy(*keys).agg(first).select(
+        *[F.col(c) if c in keys else F.col(f"first.{c}").alias(c) for c in cols]
     )
 
 

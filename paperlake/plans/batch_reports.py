@@ -195,7 +195,7 @@ CROSS_LISTED_TITLES_SQL = """
 WITH b AS (SELECT DISTINCT * FROM raw_papers WHERE Title IS NOT NULL)
 SELECT Title,
   list_sort(list_distinct(list(Category) FILTER (WHERE Category IS NOT NULL AND Category <> ''))) AS categories,
-  arg_min(Category, ingest_seq) AS kept_category,
+  arg_min_null(Category, ingest_seq) AS kept_category,
   count(*) FILTER (WHERE Category IS NOT NULL AND Category <> '') AS rows
 FROM b GROUP BY Title
 HAVING count(DISTINCT Category) FILTER (WHERE Category IS NOT NULL AND Category <> '') >= 2

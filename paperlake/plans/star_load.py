@@ -26,11 +26,13 @@ def _frozen(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def load_star_schema(silver: DataFrame, warehouse, stop_after_dimensions: bool = False) -> DataFrame:
+def load_star_schema(
+    silver: DataFrame, warehouse, stop_after_dimensions: bool = False, order: tuple[str, ...] = ("ingest_seq",)
+) -> DataFrame:
     """Append a batch's new dimension members, bridge rows and facts; return the appended facts.
 
-    A fact is appended for each paper id not yet stored, from its smallest-``ingest_seq``
-    silver row. Its category id is that of the stored or newly added category with
+    A fact is appended for each paper id not yet stored, from its first silver row by
+    ``order`` (smallest ``ingest_seq`` by default). Its category id is that of the stored or newly added category with
     exactly its name. ``stop_after_dimensions`` ends the load after the dimensions, as an
     interrupted run would.
     """
@@ -44,7 +46,7 @@ def load_star_schema(silver: DataFrame, warehouse, stop_after_dimensions: bool =
         return silver.sparkSession.createDataFrame([], schemas.STORED_PAPERS)
 
     stored_ids = warehouse.read("stored_papers").select("paper_id").distinct()
-    papers = _frozen(D.first_row_per_paper(silver).join(stored_ids, "paper_id", "left_anti"))
+    papers = _frozen(D.first_row_per_paper(silver, order).join(stored_ids, "paper_id", "left_anti"))
 
     bridge = (
         papers.select("paper_id", F.explode("names").alias("author_name"))
