@@ -331,3 +331,7 @@ def bronze_roundtrip(spark: SparkSession, data_dir: str, csv_dir: str | None = N
 
 def trending_title_terms(spark: SparkSession, data_dir: str, year: int | None = None, k: int = 25) -> DataFrame:
     return TM.trending_title_terms(_batch(spark, data_dir), year, k)
+
+
+def near_duplicate_abstracts(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    return TM.near_duplicate_abstracts(_batch(spark, data_dir), threshold)
