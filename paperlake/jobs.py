@@ -23,6 +23,7 @@ from paperlake.plans import batch_reports as R
 from paperlake.plans import star_load as L
 from paperlake.plans import warehouse_reports as W
 from paperlake.plans import feed_reports as FR
+from paperlake.plans import models as MD
 from paperlake.sources import csv_files, feeds
 from paperlake.sources.tables import fresh_dir, read_table
 from paperlake.sources.warehouse import WAREHOUSE_TABLES, ParquetWarehouse
@@ -335,3 +336,21 @@ def trending_title_terms(spark: SparkSession, data_dir: str, year: int | None =
 
 def near_duplicate_abstracts(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
     return TM.near_duplicate_abstracts(_batch(spark, data_dir), threshold)
+
+
+# Models
+
+
+def category_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train the category classifier, save it with its held-out accuracy, return held-out labels."""
+    predictions, _ = MD.train_category_classifier(_batch(spark, data_dir), model_dir or fresh_dir(spark, "category_model"))
+    return predictions
+
+
+def topic_clusters(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    mixtures, _ = MD.topic_clusters(_batch(spark, data_dir), k)
+    return mixtures
+
+
+def paper_volume_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
+    return MD.paper_volume_forecast(_wh(spark, data_dir, "stored_papers"), _wh(spark, data_dir, "stored_categories"), horizon)
