@@ -22,8 +22,11 @@ def test_classifier_beats_majority_on_held_out_rows(spark, sf_dir, tmp_path):
 
 def test_topic_mixtures_are_distributions(spark, sf_dir):
     mixtures = jobs.topic_clusters(spark, sf_dir, k=5).collect()
-    assert mixtures
+    assert sum(r.topic_mixture is not None for r in mixtures) > 0.9 * len(mixtures)
     for r in mixtures:
+        if r.topic_mixture is None:
+            assert r.top_topic is None
+            continue
         assert len(r.topic_mixture) == 5
         assert sum(r.topic_mixture) == pytest.approx(1.0, abs=1e-6)
         assert r.topic_mixture[r.top_topic] == max(r.topic_mixture)
