@@ -24,6 +24,7 @@ from paperlake.plans import star_load as L
 from paperlake.plans import warehouse_reports as W
 from paperlake.plans import feed_reports as FR
 from paperlake.plans import models as MD
+from paperlake.plans import refresh as RF
 from paperlake.sources import csv_files, feeds
 from paperlake.sources.tables import fresh_dir, read_table
 from paperlake.sources.warehouse import WAREHOUSE_TABLES, ParquetWarehouse
@@ -354,3 +355,18 @@ def topic_clusters(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 
 def paper_volume_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
     return MD.paper_volume_forecast(_wh(spark, data_dir, "stored_papers"), _wh(spark, data_dir, "stored_categories"), horizon)
+
+
+def author_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.author_disambiguation(
+        _wh(spark, data_dir, "stored_authors"),
+        _wh(spark, data_dir, "stored_paper_authors"),
+        _wh(spark, data_dir, "stored_papers"),
+    )
+
+
+def weekly_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the harvests of the landed feed pages end to end against a copy of the stored warehouse."""
+    root = out_dir or fresh_dir(spark, "weekly_refresh")
+    warehouse = seeded_warehouse(spark, data_dir, f"{root}/warehouse")
+    return RF.weekly_refresh(_pages(spark, data_dir), warehouse, root)

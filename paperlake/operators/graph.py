@@ -157,34 +157,45 @@ def _cut(df: DataFrame, step: int) -> DataFrame:
     return df.cache()
 
 
-def coauthor_components(bridge: DataFrame, max_steps: int = 10_000) -> DataFrame:
-    """Label each author with the smallest author id reachable through shared papers.
-
-    Min-label propagation over the bipartite graph: a paper takes the smallest label of
-    its authors, an author the smallest label of its papers; labels then jump to their
-    own label's label, which roughly halves path lengths each step. Stops when no label
-    changes, so the result does not depend on partitioning or row order.
+def bipartite_components(memberships: DataFrame, max_steps: int = 10_000) -> DataFrame:
+    """Connected components of members linked through shared groups.
+
+    ``memberships`` has columns ``group`` and ``member``; two members are linked when
+    they share a group. Returns (member, component) where component is the smallest
+    member reachable. Min-label propagation over the bipartite graph: a group takes the
+    smallest label of its members, a member the smallest label of its groups; labels
+    then jump to their own label's label, which roughly halves path lengths each step.
+    Stops when no label changes, so the result does not depend on partitioning or row
+    order. A group of n members costs n rows per step, never n^2.
     """
-    rows = bridge_rows(bridge).cache()
-    labels = _cut(rows.select("author_id").distinct().withColumn("label", F.col("author_id")), 0)
+    rows = memberships.select("group", "member").distinct().cache()
+    labels = _cut(rows.select("member").distinct().withColumn("label", F.col("member")), 0)
     for step in range(1, max_steps + 1):
-        paper_label = rows.join(labels, "author_id").groupBy("paper_id").agg(F.min("label").alias("label"))
-        hooked = rows.join(paper_label, "paper_id").groupBy("author_id").agg(F.min("label").alias("label"))
-        via = hooked.select(F.col("author_id").alias("label"), F.col("label").alias("label_of_label"))
+        group_label = rows.join(labels, "member").groupBy("group").agg(F.min("label").alias("label"))
+        hooked = rows.join(group_label, "group").groupBy("member").agg(F.min("label").alias("label"))
+        via = hooked.select(F.col("member").alias("label"), F.col("label").alias("label_of_label"))
         jumped = hooked.join(via, "label", "left").select(
-            "author_id", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
+            "member", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
         )
         new = _cut(jumped, step)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "author_id").filter(
+        changed = new.join(labels.withColumnRenamed("label", "old"), "member").filter(
             F.col("label") != F.col("old")
         ).limit(1).count()
         labels.unpersist()
         labels = new
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "author_id", F.col("label").alias("component_id"), "component_size"
+    return labels.select("member", F.col("label").alias("component"))
+
+
+def coauthor_components(bridge: DataFrame) -> DataFrame:
+    """Label each author with the smallest author id reachable through shared papers, and the component size."""
+    labels = bipartite_components(
+        bridge_rows(bridge).select(F.col("paper_id").alias("group"), F.col("author_id").alias("member"))
+    )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
+        F.col("member").alias("author_id"), F.col("component").alias("component_id"), "component_size"
     )
 
 

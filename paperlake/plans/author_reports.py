@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from paperlake.functions import columns as C
-from paperlake.operators.graph import both_directions, bridge_rows, coauthor_edges
+from paperlake.operators.graph import bipartite_components, both_directions, bridge_rows, coauthor_edges
 
 
 def paper_years(facts: DataFrame) -> DataFrame:
@@ -217,3 +217,72 @@ def author_name_variants(authors: DataFrame) -> DataFrame:
         )
         .filter(F.array_size("author_ids") >= 2)
     )
+
+
+def author_disambiguation(authors: DataFrame, bridge: DataFrame, facts: DataFrame) -> DataFrame:
+    """Resolve stored author ids to persons, and flag ids that look like several people.
+
+    Merge: ids whose names fold to the same text (case, accents, spacing) are one person
+    when they share a co-author, directly or through a chain of such ids. Split: an id
+    whose papers fall into several groups with no co-author in common, and whose groups
+    publish in different categories, probably covers several people.
+
+    Both tests are connected components over bipartite memberships (name-and-co-author
+    keys for merging, author-and-co-author keys for splitting), so no group of ids or
+    papers is ever paired up exhaustively.
+    """
+    rows = bridge_rows(bridge)
+    named = authors.select("author_id", "author_name", folded_name(F.col("author_name")).alias("folded_name"))
+    links = both_directions(coauthor_edges(rows)).select(F.col("src").alias("author_id"), F.col("dst").alias("coauthor"))
+
+    shared_name = named.groupBy("folded_name").agg(F.count(F.lit(1)).alias("ids")).filter("ids >= 2")
+    candidates = named.join(shared_name.select("folded_name"), "folded_name")
+    merge_keys = candidates.join(links, "author_id").select(
+        F.concat_ws("|", "folded_name", F.col("coauthor").cast("string")).alias("group"),
+        F.col("author_id").alias("member"),
+    )
+    persons = bipartite_components(merge_keys).select(
+        F.col("member").alias("author_id"), F.col("component").alias("person_id")
+    )
+
+    author_papers = rows.select("author_id", "paper_id")
+    coauthored = author_papers.alias("p").join(
+        rows.alias("q"), (F.col("p.paper_id") == F.col("q.paper_id")) & (F.col("p.author_id") != F.col("q.author_id"))
+    ).select(
+        F.concat_ws("|", F.col("p.author_id").cast("string"), F.col("q.author_id").cast("string")).alias("group"),
+        F.concat_ws("|", F.col("p.author_id").cast("string"), F.col("p.paper_id")).alias("member"),
+        F.col("p.author_id").alias("author_id"),
+        F.col("p.paper_id").alias("paper_id"),
+    )
+    clusters = bipartite_components(coauthored.select("group", "member"))
+    paper_cats = facts.filter(F.col("category_id").isNotNull()).select("paper_id", "category_id").distinct()
+    cluster_cats = (
+        coauthored.select("member", "author_id", "paper_id")
+        .distinct()
+        .join(clusters, "member")
+        .join(paper_cats, "paper_id", "left")
+        .groupBy("author_id", "component")
+        .agg(F.min("category_id").alias("main_category"))
+    )
+    splits = cluster_cats.groupBy("author_id").agg(
+        F.count(F.lit(1)).alias("paper_clusters"),
+        F.count_distinct("main_category").alias("cluster_categories"),
+    )
+    merged = persons.groupBy("person_id").agg(F.array_sort(F.collect_set("author_id")).alias("merged_ids"))
+    return (
+        named.join(persons, "author_id", "left")
+        .withColumn("person_id", F.coalesce("person_id", "author_id"))
+        .join(merged, "person_id", "left")
+        .join(splits, "author_id", "left")
+        .select(
+            "author_id",
+            "author_name",
+            "folded_name",
+            "person_id",
+            F.coalesce("merged_ids", F.array("author_id")).alias("merged_ids"),
+            F.coalesce("paper_clusters", F.lit(0)).alias("paper_clusters"),
+            ((F.coalesce("paper_clusters", F.lit(0)) >= 2) & (F.coalesce("cluster_categories", F.lit(0)) >= 2)).alias(
+                "split_suspect"
+            ),
+        )
+    )

@@ -114,3 +114,42 @@ def test_page_rules_on_hand_made_pages(spark):
     # All pages belong to one run, so the prefixed page repeats titles already kept.
     assert not any(category == "cs.LG" for category, _ in bronze)
     assert ("cs.AI", "Last") in bronze
+
+
+def test_weekly_refresh_loads_each_run(spark, sf_dir, duck, tmp_path):
+    rows = page_rows(duck)
+    per_run = Counter(r[0] for r in ref.feed_to_bronze(rows))
+    summary = {r.run_id: r for r in jobs.weekly_refresh(spark, sf_dir, str(tmp_path / "w")).collect()}
+    assert set(summary) == {p["run_id"] for p in rows}
+    for run, r in summary.items():
+        assert r.bronze_rows == per_run.get(run, 0)
+        assert r.status == ("loaded" if per_run.get(run) else "empty")
+        assert r.silver_rows <= r.bronze_rows
+    report = spark.read.option("header", "true").csv(str(tmp_path / "w" / "report" / "collaboration_index"))
+    assert report.count() > 0
+
+
+def test_health_and_summary_match_rules(spark, case):
+    folder, rows = case
+    adm = ref.admission(rows)
+    status = {a[0]: a[4] for a in adm}
+    bronze = ref.feed_to_bronze(rows)
+    want_summary = {}
+    for run in {p["run_id"] for p in rows}:
+        pages = [a for a in adm if a[1] == run]
+        n = sum(1 for b in bronze if b[0] == run)
+        want_summary[run] = (run, n, n == 0, sum(a[4] == "used" for a in pages),
+                             sum(a[4] in ("failed", "malformed") for a in pages))
+    got = {r.run_id: tuple(r) for r in jobs.ingest_summary(spark, folder).collect()}
+    assert got == want_summary
+    health = {(r.run_id, r.category): r for r in jobs.feed_page_health(spark, folder).collect()}
+    for key in {(a[1], a[2]) for a in adm}:
+        pages = [a for a in adm if (a[1], a[2]) == key]
+        h = health[key]
+        assert h.pages == len(pages)
+        assert h.used == sum(a[4] == "used" for a in pages)
+        assert h.ignored == sum(a[4] in ("beyond_target", "after_empty") for a in pages)
+        used_ids = {a[0] for a in pages if a[4] == "used"}
+        entries = [e for p in ref.distinct_pages(rows) if p["fetch_id"] in used_ids for e in ref.entries_of(p["xml"])]
+        bad = sum(1 for e in entries if ref.problem(*ref.fields(e)[:4]))
+        assert (h.entries_used, h.entries_rejected) == (len(entries) - bad, bad)

@@ -135,3 +135,21 @@ def test_fold_name_rules():
     assert A.fold_name("  Zoë   ÉK ") == "zoe ek"
     assert A.fold_name("Ann\tLee") == "ann lee"
     assert A.fold_name(None) is None
+
+
+def test_disambiguation_merges_only_same_folded_names_with_shared_coauthors(spark, sf_dir, duck):
+    nodes, adj = _bridge(duck)
+    names = dict(duck.sql("SELECT author_id, author_name FROM stored_authors").fetchall())
+    rows = jobs.author_disambiguation(spark, sf_dir).collect()
+    assert {r.author_id for r in rows} == set(names)
+    by_person = defaultdict(set)
+    for r in rows:
+        by_person[r.person_id].add(r.author_id)
+        assert r.folded_name == A.fold_name(names[r.author_id])
+        assert r.person_id == min(r.merged_ids) and r.author_id in r.merged_ids
+    for ids in by_person.values():
+        assert len({A.fold_name(names[i]) for i in ids}) == 1
+        if len(ids) > 1:
+            # Every merged id shares a co-author with another id of its person.
+            for i in ids:
+                assert any(set(adj[i]) & set(adj[j]) for j in ids if j != i)
