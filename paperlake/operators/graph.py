@@ -5,8 +5,8 @@ starts from distinct (paper_id, author_id) bridge rows.
 
 Scale notes:
 
-- Edges are the only operator that materialises author pairs; the contract of the
-  network needs every pair with its weight. The pairing self-join is keyed on
+- Edges are the only operator that materialises author pairs; the network is
+  defined by every pair with its weight. The pairing self-join is keyed on
   ``paper_id``; adaptive execution splits a paper with a huge author list across tasks.
 - Components and distances never build pairs: they propagate over the bipartite
   paper-author graph, so a paper with n authors costs n rows, not n^2.
@@ -251,11 +251,11 @@ def author_pagerank(
     Each rank is kept as ``part(v) + level``: ``part`` is what v receives from its
     neighbours (zero for unlinked authors) and ``level`` is the share every author gets
     from teleporting and dangling mass. Because ranks always sum to one, the level and
-    the total of the parts follow a scalar recursion the driver tracks exactly, so a
-    power-iteration step is a single join and aggregation with no global sum. Steps are
-    chained ``steps_per_check`` at a time into one plan, then checkpointed and compared
-    with the previous checkpoint; iteration stops when no rank moved by more than
-    ``tolerance`` (relative) over those steps.
+    the total of the parts follow a scalar recursion tracked exactly in the Spark
+    application, so a power-iteration step is a single join and aggregation with no
+    global sum. Steps are chained ``steps_per_check`` at a time into one plan, then
+    checkpointed and compared with the previous checkpoint; iteration stops when no
+    rank moved by more than ``tolerance`` (relative) over those steps.
     """
     rows = bridge_rows(bridge)
     nodes = rows.select("author_id").distinct()

@@ -44,7 +44,7 @@ def _distinct_papers(facts: DataFrame, *keys) -> DataFrame:
     return (
         facts.select(*keys, "paper_id")
         .distinct()
-        .groupBy(*[k if isinstance(k, str) else k for k in keys])
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("papers"))
     )
 

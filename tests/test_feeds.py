@@ -4,7 +4,7 @@ import pytest
 
 from paperlake import jobs
 from paperlake.sources import feeds
-from tests import feed_reference as ref
+from tests import feed_rules as ref
 from tests.compare import rows_of_spark
 
 
