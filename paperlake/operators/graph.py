@@ -10,8 +10,10 @@ Scale notes:
   ``paper_id``; adaptive execution splits a paper with a huge author list across tasks.
 - Components and distances never build pairs: they propagate over the bipartite
   paper-author graph, so a paper with n authors costs n rows, not n^2.
-- Triangle counting orients each edge from the lower-ranked to the higher-ranked end
-  (rank = degree, then id), which bounds the wedges any one author emits.
+- Triangle counting first folds authors with identical paper sets into one weighted
+  node, so the many authors of a large collaboration who appear nowhere else cost one
+  node; on what remains it orients each edge from the lower-ranked to the
+  higher-ranked end (rank = degree, then id), which bounds the wedges any node emits.
 - Iterative operators cache each step and cut lineage with ``checkpoint()`` into the
   session's checkpoint folder every few steps, so a lost executor recomputes at most
   a few steps and plans stay small.
@@ -89,49 +91,157 @@ FROM p LEFT JOIN d ON d.a = p.author_id GROUP BY p.author_id, p.papers
 """
 
 
-def coauthor_triangles(bridge: DataFrame) -> DataFrame:
-    """Per author: linked authors, closed triangles through it, and local clustering."""
-    rows = bridge_rows(bridge)
-    edges = coauthor_edges(rows).select("author_a", "author_b")
+def twin_classes(rows: DataFrame, signature: list[F.Column] | None = None) -> DataFrame:
+    """Group authors that have exactly the same set of papers: (author_id, class_id).
+
+    Such authors are interchangeable in the network: each is linked to the others and
+    to the same outside authors, so graph measures can be computed once per class.
+    ``class_id`` is the smallest author id of the class.
+
+    Candidates are grouped by a fixed-size signature of the paper set (by default two
+    XOR-folded 64-bit hashes of the paper ids), aggregated map-side, so no list of
+    papers is gathered for any author. Every candidate class is then verified: its
+    members' papers must number exactly what each member has. Members of a class that
+    fails, because different paper sets share a signature, become classes of their own,
+    so a class never mixes paper sets whatever the signature; a collision only costs
+    compression.
+    """
+    if signature is None:
+        signature = [
+            F.bit_xor(F.xxhash64(F.lit("set-hash-1"), "paper_id")),
+            F.bit_xor(F.xxhash64(F.lit("set-hash-2"), "paper_id")),
+        ]
+    sig = [c.alias(f"sig{i}") for i, c in enumerate(signature)]
+    keys = ["papers", *[f"sig{i}" for i in range(len(sig))]]
+    per_author = rows.groupBy("author_id").agg(F.count(F.lit(1)).alias("papers"), *sig)
+    candidates = per_author.groupBy(*keys).agg(F.min("author_id").alias("class_id"))
+    member = per_author.join(candidates, keys).select("author_id", "class_id", "papers")
+    mixed = (
+        rows.join(member, "author_id")
+        .select("class_id", "paper_id", "papers")
+        .distinct()
+        .groupBy("class_id")
+        .agg(F.count(F.lit(1)).alias("class_papers"), F.max("papers").alias("papers"))
+        .filter(F.col("class_papers") != F.col("papers"))
+        .select("class_id", F.lit(True).alias("mixed"))
+    )
+    return member.join(mixed, "class_id", "left").select(
+        "author_id",
+        F.when(F.col("mixed"), F.col("author_id")).otherwise(F.col("class_id")).alias("class_id"),
+    )
+
+
+def closed_triangles(edges: DataFrame) -> DataFrame:
+    """Every triangle (u, v, w) of an undirected graph given as (lo, hi) rows, each once.
+
+    Each edge is oriented from the end of lower degree to the end of higher degree (ties
+    by id), and wedges are formed only at their lowest-ranked corner, which bounds the
+    wedges any one node emits; a semi-join against the edge list keeps the closed ones.
+    """
     degree = (
-        edges.select(F.col("author_a").alias("author_id"))
-        .unionByName(edges.select(F.col("author_b").alias("author_id")))
-        .groupBy("author_id")
+        edges.select(F.col("lo").alias("node"))
+        .unionByName(edges.select(F.col("hi").alias("node")))
+        .groupBy("node")
         .agg(F.count(F.lit(1)).alias("degree"))
     )
     ranked = edges.join(
-        degree.select(F.col("author_id").alias("author_a"), F.col("degree").alias("deg_a")), "author_a"
-    ).join(degree.select(F.col("author_id").alias("author_b"), F.col("degree").alias("deg_b")), "author_b")
-    a_first = (F.col("deg_a") < F.col("deg_b")) | ((F.col("deg_a") == F.col("deg_b")) & (F.col("author_a") < F.col("author_b")))
+        degree.select(F.col("node").alias("lo"), F.col("degree").alias("deg_lo")), "lo"
+    ).join(degree.select(F.col("node").alias("hi"), F.col("degree").alias("deg_hi")), "hi")
+    lo_first = (F.col("deg_lo") < F.col("deg_hi")) | ((F.col("deg_lo") == F.col("deg_hi")) & (F.col("lo") < F.col("hi")))
     oriented = ranked.select(
-        F.when(a_first, F.col("author_a")).otherwise(F.col("author_b")).alias("src"),
-        F.when(a_first, F.col("author_b")).otherwise(F.col("author_a")).alias("dst"),
+        F.when(lo_first, F.col("lo")).otherwise(F.col("hi")).alias("src"),
+        F.when(lo_first, F.col("hi")).otherwise(F.col("lo")).alias("dst"),
     )
     o1 = oriented.alias("o1")
     o2 = oriented.alias("o2")
     wedges = o1.join(o2, (F.col("o1.src") == F.col("o2.src")) & (F.col("o1.dst") < F.col("o2.dst"))).select(
         F.col("o1.src").alias("u"), F.col("o1.dst").alias("v"), F.col("o2.dst").alias("w")
     )
-    closing = edges.select(F.col("author_a").alias("lo"), F.col("author_b").alias("hi"))
-    closed = wedges.join(
-        closing, (F.least("v", "w") == F.col("lo")) & (F.greatest("v", "w") == F.col("hi")), "left_semi"
+    return wedges.join(
+        edges, (F.least("v", "w") == F.col("lo")) & (F.greatest("v", "w") == F.col("hi")), "left_semi"
+    )
+
+
+def _pairs(count: str) -> F.Column:
+    """n choose 2 in exact integer arithmetic."""
+    return F.expr(f"({count} * ({count} - 1)) div 2")
+
+
+def coauthor_triangles(bridge: DataFrame, signature: list[F.Column] | None = None) -> DataFrame:
+    """Per author: linked authors, closed triangles through it, and local clustering.
+
+    Counted over twin classes (authors with the same paper set, see ``twin_classes``)
+    rather than authors. For an author in class A of size m, with neighbouring classes
+    B of sizes m_B summing to M:
+
+    - degree = (m - 1) + M;
+    - triangles = C(m - 1, 2) + (m - 1) * M + sum of C(m_B, 2) + sum of m_B * m_C over
+      the triangles {A, B, C} of the class graph,
+
+    since twins are linked to each other and to all of A's neighbours. A paper whose
+    authors appear nowhere else is one class, so a paper with a thousand authors adds
+    one node to the class graph instead of 1.7e8 triangles to enumerate. ``signature``
+    is passed through to ``twin_classes``.
+    """
+    rows = bridge_rows(bridge)
+    members = twin_classes(rows, signature)
+    sizes = members.groupBy("class_id").agg(F.count(F.lit(1)).alias("m"))
+    class_papers = rows.join(members, "author_id").select("class_id", "paper_id").distinct()
+    x = class_papers.alias("x")
+    y = class_papers.alias("y")
+    class_edges = (
+        x.join(y, (F.col("x.paper_id") == F.col("y.paper_id")) & (F.col("x.class_id") < F.col("y.class_id")))
+        .select(F.col("x.class_id").alias("lo"), F.col("y.class_id").alias("hi"))
+        .distinct()
+    )
+    neighbour_size = sizes.select(F.col("class_id").alias("nb"), F.col("m").alias("m_nb"))
+    around = (
+        class_edges.select(F.col("lo").alias("class_id"), F.col("hi").alias("nb"))
+        .unionByName(class_edges.select(F.col("hi").alias("class_id"), F.col("lo").alias("nb")))
+        .join(neighbour_size, "nb")
+        .groupBy("class_id")
+        .agg(F.sum("m_nb").alias("nb_size"), F.sum(_pairs("m_nb")).alias("nb_pairs"))
+    )
+
+    def size_of(node: str) -> DataFrame:
+        return sizes.select(F.col("class_id").alias(node), F.col("m").alias(f"m_{node}"))
+
+    weighted = (
+        closed_triangles(class_edges)
+        .join(size_of("u"), "u")
+        .join(size_of("v"), "v")
+        .join(size_of("w"), "w")
+        .select(
+            F.explode(
+                F.array(
+                    F.struct(F.col("u").alias("class_id"), (F.col("m_v") * F.col("m_w")).alias("t")),
+                    F.struct(F.col("v").alias("class_id"), (F.col("m_u") * F.col("m_w")).alias("t")),
+                    F.struct(F.col("w").alias("class_id"), (F.col("m_u") * F.col("m_v")).alias("t")),
+                )
+            ).alias("c")
+        )
+        .groupBy(F.col("c.class_id").alias("class_id"))
+        .agg(F.sum("c.t").alias("cross"))
     )
-    per_author = (
-        closed.select(F.explode(F.array("u", "v", "w")).alias("author_id"))
-        .groupBy("author_id")
-        .agg(F.count(F.lit(1)).alias("triangles"))
+    stats = sizes.join(around, "class_id", "left").join(weighted, "class_id", "left").select(
+        "class_id",
+        (F.col("m") - 1).alias("twins"),
+        F.coalesce("nb_size", F.lit(0)).alias("nb_size"),
+        F.coalesce("nb_pairs", F.lit(0)).alias("nb_pairs"),
+        F.coalesce("cross", F.lit(0)).alias("cross"),
     )
-    authors = rows.select("author_id").distinct()
-    deg = F.coalesce(F.col("degree"), F.lit(0))
-    tri = F.coalesce(F.col("triangles"), F.lit(0))
+    deg = F.col("twins") + F.col("nb_size")
+    tri = _pairs("twins") + F.col("twins") * F.col("nb_size") + F.col("nb_pairs") + F.col("cross")
     return (
-        authors.join(degree, "author_id", "left")
-        .join(per_author, "author_id", "left")
+        members.join(stats, "class_id")
+        .select("author_id", deg.cast("bigint").alias("degree"), tri.cast("bigint").alias("triangles"))
         .select(
             "author_id",
-            deg.alias("degree"),
-            tri.alias("triangles"),
-            F.when(deg >= 2, tri / (deg * (deg - 1) / 2)).alias("clustering"),
+            "degree",
+            "triangles",
+            F.when(F.col("degree") >= 2, F.col("triangles") / (F.col("degree") * (F.col("degree") - 1) / 2)).alias(
+                "clustering"
+            ),
         )
     )
 

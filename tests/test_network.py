@@ -153,3 +153,69 @@ def test_disambiguation_merges_only_same_folded_names_with_shared_coauthors(spar
             # Every merged id shares a co-author with another id of its person.
             for i in ids:
                 assert any(set(adj[i]) & set(adj[j]) for j in ids if j != i)
+
+
+def _brute_triangles(bridge_rows):
+    by_paper = defaultdict(set)
+    for p, a in bridge_rows:
+        by_paper[p].add(a)
+    nbrs = defaultdict(set)
+    nodes = set()
+    for authors in by_paper.values():
+        nodes |= authors
+        for a in authors:
+            nbrs[a] |= authors - {a}
+    want = {}
+    for v in nodes:
+        ns = sorted(nbrs[v])
+        tri = sum(1 for i, u in enumerate(ns) for w in ns[i + 1:] if w in nbrs[u])
+        d = len(ns)
+        want[v] = (d, tri, tri / (d * (d - 1) / 2) if d >= 2 else None)
+    return want
+
+
+# A bridge with twins (authors 1-4 only on paper "a"), twins spread over two papers
+# (10 and 11 on "b" and "c"), a repeated row, a solo paper, and cross links that close
+# triangles no single paper holds (5-6 on "d", 6-7 on "e", 5-7 on "f").
+TRIANGLE_BRIDGE = [
+    ("a", 1), ("a", 2), ("a", 3), ("a", 4), ("a", 5),
+    ("b", 10), ("b", 11), ("b", 5), ("c", 10), ("c", 11), ("c", 12),
+    ("d", 5), ("d", 6), ("e", 6), ("e", 7), ("f", 5), ("f", 7), ("f", 7),
+    ("g", 20),
+    ("h", 30), ("h", 31), ("i", 30), ("i", 31), ("i", 32),
+]
+
+
+@pytest.mark.parametrize("weak_signature", [False, True], ids=["hashed", "paper-count-only"])
+def test_triangles_match_brute_force_with_twins(spark, weak_signature):
+    from pyspark.sql import functions as F
+
+    bridge = spark.createDataFrame(TRIANGLE_BRIDGE, "paper_id string, author_id bigint")
+    # Grouping by paper count alone puts authors with different papers in one candidate
+    # class, which the verification step must split again.
+    signature = [F.min(F.lit(0))] if weak_signature else None
+    got = {
+        r.author_id: (r.degree, r.triangles, r.clustering)
+        for r in G.coauthor_triangles(bridge, signature).collect()
+    }
+    want = _brute_triangles(TRIANGLE_BRIDGE)
+    assert set(got) == set(want)
+    for a, (d, t, c) in want.items():
+        assert got[a][:2] == (d, t), a
+        assert got[a][2] == (None if c is None else pytest.approx(c)), a
+
+
+def test_twin_classes_are_exact_paper_sets(spark):
+    from pyspark.sql import functions as F
+
+    bridge = spark.createDataFrame(TRIANGLE_BRIDGE, "paper_id string, author_id bigint")
+    papers = defaultdict(set)
+    for p, a in TRIANGLE_BRIDGE:
+        papers[a].add(p)
+    hashed = {r.author_id: r.class_id for r in G.twin_classes(G.bridge_rows(bridge)).collect()}
+    assert hashed == {a: min(b for b in papers if papers[b] == papers[a]) for a in papers}
+    # With a signature that collides, classes may split but never mix paper sets.
+    weak = {r.author_id: r.class_id for r in G.twin_classes(G.bridge_rows(bridge), [F.min(F.lit(0))]).collect()}
+    assert set(weak) == set(papers)
+    for a, c in weak.items():
+        assert papers[a] == papers[c]
