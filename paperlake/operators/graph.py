@@ -5,14 +5,15 @@ starts from distinct (paper_id, author_id) bridge rows.
 
 Scale notes:
 
-- Edges are the only operator that materialises author pairs; the network is
-  defined by every pair with its weight. The pairing self-join is keyed on
+- Edges and PageRank are the only operators that materialise author pairs; the
+  network is defined by every pair with its weight. The pairing self-join is keyed on
   ``paper_id``; adaptive execution splits a paper with a huge author list across tasks.
+- Degrees and triangles fold authors with identical paper sets into one weighted
+  node and count over that class graph, so the many authors of a large collaboration
+  who appear nowhere else cost one node.
 - Components and distances never build pairs: they propagate over the bipartite
   paper-author graph, so a paper with n authors costs n rows, not n^2.
-- Triangle counting first folds authors with identical paper sets into one weighted
-  node, so the many authors of a large collaboration who appear nowhere else cost one
-  node; on what remains it orients each edge from the lower-ranked to the
+- Triangle counting on the class graph orients each link from the lower-ranked to the
   higher-ranked end (rank = degree, then id), which bounds the wedges any node emits.
 - Iterative operators cache each step and cut lineage with ``checkpoint()`` into the
   session's checkpoint folder every few steps, so a lost executor recomputes at most
@@ -65,19 +66,21 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 def coauthor_degree(bridge: DataFrame) -> DataFrame:
-    """Per author: distinct co-authors, summed shared papers over them, and papers."""
+    """Per author: distinct co-authors, summed shared papers over them, and papers.
+
+    No author pair is formed. The summed shared papers is the sum over the author's
+    papers of (authors on the paper - 1), and distinct co-authors come from the twin
+    class graph (see ``distinct_coauthors``).
+    """
     rows = bridge_rows(bridge)
-    papers = rows.groupBy("author_id").agg(F.count(F.lit(1)).alias("papers"))
-    degrees = (
-        both_directions(coauthor_edges(rows))
-        .groupBy(F.col("src").alias("author_id"))
-        .agg(F.count(F.lit(1)).alias("degree"), F.sum("weight").alias("weighted_degree"))
+    sizes = rows.groupBy("paper_id").agg(F.count(F.lit(1)).alias("size"))
+    per_author = (
+        rows.join(sizes, "paper_id")
+        .groupBy("author_id")
+        .agg(F.count(F.lit(1)).alias("papers"), F.sum(F.col("size") - 1).alias("weighted_degree"))
     )
-    return papers.join(degrees, "author_id", "left").select(
-        "author_id",
-        F.coalesce("degree", F.lit(0)).alias("degree"),
-        F.coalesce("weighted_degree", F.lit(0)).cast("bigint").alias("weighted_degree"),
-        "papers",
+    return per_author.join(distinct_coauthors(rows), "author_id").select(
+        "author_id", "degree", F.col("weighted_degree").cast("bigint").alias("weighted_degree"), "papers"
     )
 
 
@@ -167,23 +170,14 @@ def _pairs(count: str) -> F.Column:
     return F.expr(f"({count} * ({count} - 1)) div 2")
 
 
-def coauthor_triangles(bridge: DataFrame, signature: list[F.Column] | None = None) -> DataFrame:
-    """Per author: linked authors, closed triangles through it, and local clustering.
-
-    Counted over twin classes (authors with the same paper set, see ``twin_classes``)
-    rather than authors. For an author in class A of size m, with neighbouring classes
-    B of sizes m_B summing to M:
-
-    - degree = (m - 1) + M;
-    - triangles = C(m - 1, 2) + (m - 1) * M + sum of C(m_B, 2) + sum of m_B * m_C over
-      the triangles {A, B, C} of the class graph,
+def class_graph(rows: DataFrame, signature: list[F.Column] | None = None):
+    """The network folded over twin classes.
 
-    since twins are linked to each other and to all of A's neighbours. A paper whose
-    authors appear nowhere else is one class, so a paper with a thousand authors adds
-    one node to the class graph instead of 1.7e8 triangles to enumerate. ``signature``
-    is passed through to ``twin_classes``.
+    Returns ``(members, stats, class_edges)``: each author's ``class_id``; per class its
+    size ``m``, the summed size of its neighbouring classes ``nb_size`` and the summed
+    pairs within them ``nb_pairs``; and the class links as (lo, hi) rows. Two classes
+    are linked when some paper has authors of both.
     """
-    rows = bridge_rows(bridge)
     members = twin_classes(rows, signature)
     sizes = members.groupBy("class_id").agg(F.count(F.lit(1)).alias("m"))
     class_papers = rows.join(members, "author_id").select("class_id", "paper_id").distinct()
@@ -202,6 +196,45 @@ def coauthor_triangles(bridge: DataFrame, signature: list[F.Column] | None = Non
         .groupBy("class_id")
         .agg(F.sum("m_nb").alias("nb_size"), F.sum(_pairs("m_nb")).alias("nb_pairs"))
     )
+    stats = sizes.join(around, "class_id", "left").select(
+        "class_id",
+        "m",
+        F.coalesce("nb_size", F.lit(0)).alias("nb_size"),
+        F.coalesce("nb_pairs", F.lit(0)).alias("nb_pairs"),
+    )
+    return members, stats, class_edges
+
+
+def distinct_coauthors(rows: DataFrame) -> DataFrame:
+    """Per author of the bridge rows, its number of distinct co-authors as ``degree``.
+
+    An author of class A is linked to the other m - 1 members of A and to every member
+    of A's neighbouring classes, so no author pair is formed.
+    """
+    members, stats, _ = class_graph(rows)
+    return members.join(stats, "class_id").select(
+        "author_id", (F.col("m") - 1 + F.col("nb_size")).cast("bigint").alias("degree")
+    )
+
+
+def coauthor_triangles(bridge: DataFrame, signature: list[F.Column] | None = None) -> DataFrame:
+    """Per author: linked authors, closed triangles through it, and local clustering.
+
+    Counted over twin classes (authors with the same paper set, see ``twin_classes``)
+    rather than authors. For an author in class A of size m, with neighbouring classes
+    B of sizes m_B summing to M:
+
+    - degree = (m - 1) + M;
+    - triangles = C(m - 1, 2) + (m - 1) * M + sum of C(m_B, 2) + sum of m_B * m_C over
+      the triangles {A, B, C} of the class graph,
+
+    since twins are linked to each other and to all of A's neighbours. A paper whose
+    authors appear nowhere else is one class, so a paper with a thousand authors adds
+    one node to the class graph instead of 1.7e8 triangles to enumerate. ``signature``
+    is passed through to ``twin_classes``.
+    """
+    members, stats, class_edges = class_graph(bridge_rows(bridge), signature)
+    sizes = stats.select("class_id", "m")
 
     def size_of(node: str) -> DataFrame:
         return sizes.select(F.col("class_id").alias(node), F.col("m").alias(f"m_{node}"))
@@ -223,17 +256,17 @@ def coauthor_triangles(bridge: DataFrame, signature: list[F.Column] | None = Non
         .groupBy(F.col("c.class_id").alias("class_id"))
         .agg(F.sum("c.t").alias("cross"))
     )
-    stats = sizes.join(around, "class_id", "left").join(weighted, "class_id", "left").select(
+    per_class = stats.join(weighted, "class_id", "left").select(
         "class_id",
         (F.col("m") - 1).alias("twins"),
-        F.coalesce("nb_size", F.lit(0)).alias("nb_size"),
-        F.coalesce("nb_pairs", F.lit(0)).alias("nb_pairs"),
+        "nb_size",
+        "nb_pairs",
         F.coalesce("cross", F.lit(0)).alias("cross"),
     )
     deg = F.col("twins") + F.col("nb_size")
     tri = _pairs("twins") + F.col("twins") * F.col("nb_size") + F.col("nb_pairs") + F.col("cross")
     return (
-        members.join(stats, "class_id")
+        members.join(per_class, "class_id")
         .select("author_id", deg.cast("bigint").alias("degree"), tri.cast("bigint").alias("triangles"))
         .select(
             "author_id",

@@ -16,7 +16,13 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from paperlake.functions import columns as C
-from paperlake.operators.graph import bipartite_components, both_directions, bridge_rows, coauthor_edges
+from paperlake.operators.graph import (
+    bipartite_components,
+    both_directions,
+    bridge_rows,
+    coauthor_edges,
+    distinct_coauthors,
+)
 
 
 def paper_years(facts: DataFrame) -> DataFrame:
@@ -39,11 +45,7 @@ def author_profile(authors: DataFrame, bridge: DataFrame, facts: DataFrame) -> D
         .groupBy("author_id")
         .agg(F.count(F.lit(1)).alias("categories"))
     )
-    coauthors = (
-        both_directions(coauthor_edges(rows))
-        .groupBy(F.col("src").alias("author_id"))
-        .agg(F.count(F.lit(1)).alias("coauthors"))
-    )
+    coauthors = distinct_coauthors(rows).select("author_id", F.col("degree").alias("coauthors"))
     return (
         authors.select("author_id", "author_name")
         .join(activity, "author_id", "left")
