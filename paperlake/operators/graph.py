@@ -5,12 +5,12 @@ starts from distinct (paper_id, author_id) bridge rows.
 
 Scale notes:
 
-- Edges and PageRank are the only operators that materialise author pairs; the
-  network is defined by every pair with its weight. The pairing self-join is keyed on
+- Edges are the only operator that materialises author pairs; the network is
+  defined by every pair with its weight. The pairing self-join is keyed on
   ``paper_id``; adaptive execution splits a paper with a huge author list across tasks.
-- Degrees and triangles fold authors with identical paper sets into one weighted
-  node and count over that class graph, so the many authors of a large collaboration
-  who appear nowhere else cost one node.
+- Degrees, triangles and PageRank fold authors with identical paper sets into one
+  weighted node and work over that class graph, so the many authors of a large
+  collaboration who appear nowhere else cost one node.
 - Components and distances never build pairs: they propagate over the bipartite
   paper-author graph, so a paper with n authors costs n rows, not n^2.
 - Triangle counting on the class graph orients each link from the lower-ranked to the
@@ -173,10 +173,11 @@ def _pairs(count: str) -> F.Column:
 def class_graph(rows: DataFrame, signature: list[F.Column] | None = None):
     """The network folded over twin classes.
 
-    Returns ``(members, stats, class_edges)``: each author's ``class_id``; per class its
-    size ``m``, the summed size of its neighbouring classes ``nb_size`` and the summed
-    pairs within them ``nb_pairs``; and the class links as (lo, hi) rows. Two classes
-    are linked when some paper has authors of both.
+    Returns ``(members, stats, class_edges, class_papers)``: each author's ``class_id``;
+    per class its size ``m``, the summed size of its neighbouring classes ``nb_size`` and
+    the summed pairs within them ``nb_pairs``; the class links as (lo, hi, shared) rows,
+    ``shared`` being the papers with authors of both classes; and the distinct
+    (class_id, paper_id) rows.
     """
     members = twin_classes(rows, signature)
     sizes = members.groupBy("class_id").agg(F.count(F.lit(1)).alias("m"))
@@ -185,8 +186,8 @@ def class_graph(rows: DataFrame, signature: list[F.Column] | None = None):
     y = class_papers.alias("y")
     class_edges = (
         x.join(y, (F.col("x.paper_id") == F.col("y.paper_id")) & (F.col("x.class_id") < F.col("y.class_id")))
-        .select(F.col("x.class_id").alias("lo"), F.col("y.class_id").alias("hi"))
-        .distinct()
+        .groupBy(F.col("x.class_id").alias("lo"), F.col("y.class_id").alias("hi"))
+        .agg(F.count(F.lit(1)).alias("shared"))
     )
     neighbour_size = sizes.select(F.col("class_id").alias("nb"), F.col("m").alias("m_nb"))
     around = (
@@ -202,7 +203,7 @@ def class_graph(rows: DataFrame, signature: list[F.Column] | None = None):
         F.coalesce("nb_size", F.lit(0)).alias("nb_size"),
         F.coalesce("nb_pairs", F.lit(0)).alias("nb_pairs"),
     )
-    return members, stats, class_edges
+    return members, stats, class_edges, class_papers
 
 
 def distinct_coauthors(rows: DataFrame) -> DataFrame:
@@ -211,7 +212,7 @@ def distinct_coauthors(rows: DataFrame) -> DataFrame:
     An author of class A is linked to the other m - 1 members of A and to every member
     of A's neighbouring classes, so no author pair is formed.
     """
-    members, stats, _ = class_graph(rows)
+    members, stats, _, _ = class_graph(rows)
     return members.join(stats, "class_id").select(
         "author_id", (F.col("m") - 1 + F.col("nb_size")).cast("bigint").alias("degree")
     )
@@ -233,14 +234,14 @@ def coauthor_triangles(bridge: DataFrame, signature: list[F.Column] | None = Non
     one node to the class graph instead of 1.7e8 triangles to enumerate. ``signature``
     is passed through to ``twin_classes``.
     """
-    members, stats, class_edges = class_graph(bridge_rows(bridge), signature)
+    members, stats, class_edges, _ = class_graph(bridge_rows(bridge), signature)
     sizes = stats.select("class_id", "m")
 
     def size_of(node: str) -> DataFrame:
         return sizes.select(F.col("class_id").alias(node), F.col("m").alias(f"m_{node}"))
 
     weighted = (
-        closed_triangles(class_edges)
+        closed_triangles(class_edges.select("lo", "hi"))
         .join(size_of("u"), "u")
         .join(size_of("v"), "v")
         .join(size_of("w"), "w")
@@ -399,21 +400,42 @@ def author_pagerank(
     global sum. Steps are chained ``steps_per_check`` at a time into one plan, then
     checkpointed and compared with the previous checkpoint; iteration stops when no
     rank moved by more than ``tolerance`` (relative) over those steps.
+
+    Authors with identical paper sets (twin classes, see ``twin_classes``) have equal
+    rank by symmetry, so the iteration runs over classes. With class sizes m, shared
+    papers w(A, B) between members of two classes, a member's paper count |S| and total
+    weight W = sum over its papers of (authors - 1), a member of A receives
+    m_B * w(A, B) / W_B of each unit of a B member's rank, and (m_A - 1) * |S_A| / W_A
+    from its own twins.
     """
     rows = bridge_rows(bridge)
-    nodes = rows.select("author_id").distinct()
-    n = nodes.count()
+    members, stats, class_edges, class_papers = class_graph(rows)
+    n = rows.select("author_id").distinct().count()
     if n == 0:
-        return nodes.withColumn("pagerank", F.lit(0.0))
-    directed = both_directions(coauthor_edges(rows))
-    totals = directed.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = _cut(
-        directed.join(totals, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share")),
-        0,
+        return rows.select("author_id", F.lit(0.0).alias("pagerank"))
+    paper_size = rows.groupBy("paper_id").agg(F.count(F.lit(1)).alias("size"))
+    per_class = (
+        class_papers.join(paper_size, "paper_id")
+        .groupBy("class_id")
+        .agg(F.count(F.lit(1)).alias("papers"), F.sum(F.col("size") - 1).alias("total"))
+        .join(stats.select("class_id", "m"), "class_id")
+    )
+    senders = per_class.select(F.col("class_id").alias("src"), F.col("m").alias("m_src"), F.col("total").alias("w_src"))
+    across = (
+        class_edges.select(F.col("lo").alias("src"), F.col("hi").alias("dst"), "shared")
+        .unionByName(class_edges.select(F.col("hi").alias("src"), F.col("lo").alias("dst"), "shared"))
+        .join(senders, "src")
+        .select("src", "dst", (F.col("m_src") * F.col("shared") / F.col("w_src")).alias("share"))
+    )
+    within = per_class.filter(F.col("m") >= 2).select(
+        F.col("class_id").alias("src"),
+        F.col("class_id").alias("dst"),
+        ((F.col("m") - 1) * F.col("papers") / F.col("total")).alias("share"),
     )
-    linked = _cut(shares.select(F.col("src").alias("author_id")).distinct(), 0)
-    n_linked = linked.count()
-    part = _cut(linked.withColumn("part", F.lit(0.0)), 0)
+    shares = _cut(across.unionByName(within), 0)
+    linked = _cut(per_class.filter(F.col("total") > 0).select("class_id", "m"), 0)
+    n_linked = linked.agg(F.sum("m")).first()[0] or 0
+    part = _cut(linked.select("class_id", F.lit(0.0).alias("part")), 0)
     level, part_total = 1.0 / n, 0.0
     steps = 0
     while steps < max_steps:
@@ -421,15 +443,15 @@ def author_pagerank(
         chained = part
         for _ in range(steps_per_check):
             chained = (
-                shares.join(chained.select(F.col("author_id").alias("src"), "part"), "src")
-                .groupBy(F.col("dst").alias("author_id"))
+                shares.join(chained.select(F.col("class_id").alias("src"), "part"), "src")
+                .groupBy(F.col("dst").alias("class_id"))
                 .agg((F.sum((F.col("part") + F.lit(level)) * F.col("share")) * damping).alias("part"))
             )
             part_total = damping * (part_total + level * n_linked)
             level = (1.0 - part_total) / n
             steps += 1
         part = _cut(chained, 0)
-        moved = part.join(start_part.withColumnRenamed("part", "old"), "author_id").agg(
+        moved = part.join(start_part.withColumnRenamed("part", "old"), "class_id").agg(
             F.max(
                 F.abs((F.col("part") + F.lit(level)) - (F.col("old") + F.lit(start_level)))
                 / (F.col("part") + F.lit(level))
@@ -438,6 +460,6 @@ def author_pagerank(
         level_moved = abs(level - start_level) / level
         if max(moved or 0.0, level_moved) < tolerance:
             break
-    return nodes.join(part, "author_id", "left").select(
+    return members.join(part, "class_id", "left").select(
         "author_id", (F.coalesce("part", F.lit(0.0)) + F.lit(level)).alias("pagerank")
     )

@@ -219,3 +219,29 @@ def test_twin_classes_are_exact_paper_sets(spark):
     assert set(weak) == set(papers)
     for a, c in weak.items():
         assert papers[a] == papers[c]
+
+
+def test_pagerank_with_twins_matches_power_iteration(spark):
+    bridge = spark.createDataFrame(TRIANGLE_BRIDGE, "paper_id string, author_id bigint")
+    by_paper = defaultdict(set)
+    for p, a in TRIANGLE_BRIDGE:
+        by_paper[p].add(a)
+    order = sorted({a for _, a in TRIANGLE_BRIDGE})
+    index = {a: i for i, a in enumerate(order)}
+    n = len(order)
+    w = np.zeros((n, n))
+    for authors in by_paper.values():
+        for a in authors:
+            for b in authors:
+                if a != b:
+                    w[index[a], index[b]] += 1
+    totals = w.sum(axis=1)
+    dangling = totals == 0
+    m = np.divide(w, totals[:, None], out=np.zeros_like(w), where=~dangling[:, None]).T
+    r = np.full(n, 1.0 / n)
+    for _ in range(5000):
+        r = 0.15 / n + 0.85 * (m @ r + r[dangling].sum() / n)
+    got = {row.author_id: row.pagerank for row in G.author_pagerank(bridge).collect()}
+    assert set(got) == set(order)
+    for a in order:
+        assert got[a] == pytest.approx(r[index[a]], rel=1e-6), a
