@@ -10,7 +10,9 @@ replayed batch changes nothing. The current result of a job is its newest row pe
 
 No watermark is used: old publication dates and late landings are valid and must be
 counted, so state is kept for every key. State lives in the checkpoint and is spread
-over the shuffle partitions of the stateful operators.
+over the shuffle partitions of the stateful operators. Unless the session names a
+state store, the jobs use the RocksDB store with changelog checkpoints, which keeps
+state on executor disk rather than heap, since it grows with every key ever seen.
 """
 
 from __future__ import annotations
@@ -47,7 +49,27 @@ def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
     )
 
 
-def _run(query_builder, checkpoint: str) -> None:
+# The state store for keyed state that grows with the data, unless the session names one.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Select the RocksDB state store for the session's streaming queries, where unset.
+
+    A restarted query keeps the store recorded in its checkpoint.
+    """
+    for key, value in STATE_STORE_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
+def _run(spark: SparkSession, query_builder, checkpoint: str) -> None:
+    use_disk_state_store(spark)
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -78,7 +100,8 @@ def latest_rows(spark: SparkSession, table: str, keys: list[str], schema) -> Dat
 
 def run_aggregation(aggregated: DataFrame, checkpoint: str, table: str) -> None:
     """Run a streaming aggregation in update mode into a replay-safe batch table."""
-    _run(aggregated.writeStream.outputMode("update").foreachBatch(_batch_writer(table)), checkpoint)
+    writer = aggregated.writeStream.outputMode("update").foreachBatch(_batch_writer(table))
+    _run(aggregated.sparkSession, writer, checkpoint)
 
 
 def unique_rows(stream: DataFrame) -> DataFrame:
@@ -178,6 +201,7 @@ def emit_once(updates_table: str, alerts_table: str, key: str) -> Callable[[Data
 
 def run_emit_once(aggregated: DataFrame, checkpoint: str, updates_table: str, alerts_table: str, key: str) -> None:
     _run(
+        aggregated.sparkSession,
         aggregated.writeStream.outputMode("update").foreachBatch(emit_once(updates_table, alerts_table, key)),
         checkpoint,
     )
@@ -195,7 +219,7 @@ def refresh_warehouse(stream: DataFrame, warehouse, checkpoint: str) -> None:
         silver = silver_rows(dedup_first_title(batch, within=("source_file",)))
         load_star_schema(silver, warehouse, order=("landed_at", "ingest_seq"))
 
-    _run(stream.writeStream.foreachBatch(load), checkpoint)
+    _run(stream.sparkSession, stream.writeStream.foreachBatch(load), checkpoint)
 
 
 def ingest_feed_pages(stream: DataFrame, out_dir: str, checkpoint: str, target: int = 2000) -> None:
@@ -228,7 +252,7 @@ def ingest_feed_pages(stream: DataFrame, out_dir: str, checkpoint: str, target:
             "overwrite"
         ).options(**replace_runs).partitionBy("run_id").parquet(f"{out_dir}/quarantine_entries")
 
-    _run(stream.writeStream.foreachBatch(ingest), checkpoint)
+    _run(stream.sparkSession, stream.writeStream.foreachBatch(ingest), checkpoint)
 
 
 def ingested_bronze(spark: SparkSession, out_dir: str) -> DataFrame:
