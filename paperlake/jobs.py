@@ -207,6 +207,12 @@ def author_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def author_collaboration_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.author_collaboration_timeline(
+        _wh(spark, data_dir, "stored_paper_authors"), _wh(spark, data_dir, "stored_papers")
+    )
+
+
 def new_authors_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.new_authors_per_year(_wh(spark, data_dir, "stored_paper_authors"), _wh(spark, data_dir, "stored_papers"))
 

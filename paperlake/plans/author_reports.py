@@ -20,6 +20,7 @@ from paperlake.operators.graph import (
     bipartite_components,
     both_directions,
     bridge_rows,
+    class_graph,
     coauthor_edges,
     distinct_coauthors,
 )
@@ -78,6 +79,84 @@ FROM stored_authors a LEFT JOIN act USING (author_id) LEFT JOIN cat USING (autho
 """
 
 
+def author_collaboration_timeline(bridge: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per author and year with a dated paper: how the author's collaboration circle grows.
+
+    Columns: papers that year, distinct co-authors that year, how many of them are new
+    (the first shared paper is that year) and how many repeat, and ``circle_size``, the
+    distinct co-authors up to and including that year. Papers without a stored date
+    are left out.
+
+    Computed over twin classes (authors with identical dated paper sets): a member of
+    class A first worked with each member of class B in the earliest year of the papers
+    the two classes share, and with its own twins in the earliest year of its papers.
+    So only (class, class, year) rows are formed, never author pairs.
+    """
+    years = paper_years(facts)
+    rows = bridge_rows(bridge).join(years, "paper_id", "left_semi")
+    members, stats, _, class_papers = class_graph(rows)
+    dated = class_papers.join(years, "paper_id")
+    per_class_year = dated.groupBy("class_id", "year").agg(F.count(F.lit(1)).alias("papers"))
+    first_year = per_class_year.groupBy("class_id").agg(F.min("year").alias("first_year"))
+    x = dated.alias("x")
+    y = dated.alias("y")
+    shared_years = (
+        x.join(y, (F.col("x.paper_id") == F.col("y.paper_id")) & (F.col("x.class_id") != F.col("y.class_id")))
+        .select(F.col("x.class_id").alias("class_id"), F.col("y.class_id").alias("other"), F.col("x.year").alias("year"))
+        .distinct()
+    )
+    first_shared = shared_years.groupBy("class_id", "other").agg(F.min("year").alias("first_shared"))
+    other_size = stats.select(F.col("class_id").alias("other"), F.col("m").alias("m_other"))
+    across = (
+        shared_years.join(first_shared, ["class_id", "other"])
+        .join(other_size, "other")
+        .groupBy("class_id", "year")
+        .agg(
+            F.sum("m_other").alias("across"),
+            F.sum(F.when(F.col("year") == F.col("first_shared"), F.col("m_other")).otherwise(0)).alias("across_new"),
+        )
+    )
+    twins = F.col("m") - 1
+    coauthors = twins + F.coalesce("across", F.lit(0))
+    new = F.when(F.col("year") == F.col("first_year"), twins).otherwise(0) + F.coalesce("across_new", F.lit(0))
+    timeline = (
+        per_class_year.join(first_year, "class_id")
+        .join(stats.select("class_id", "m"), "class_id")
+        .join(across, ["class_id", "year"], "left")
+        .select("class_id", "year", "papers", coauthors.alias("coauthors"), new.alias("new_coauthors"))
+        .withColumn(
+            "circle_size",
+            F.sum("new_coauthors").over(Window.partitionBy("class_id").orderBy("year")),
+        )
+    )
+    return members.join(timeline, "class_id").select(
+        "author_id",
+        "year",
+        "papers",
+        F.col("coauthors").cast("bigint").alias("coauthors"),
+        F.col("new_coauthors").cast("bigint").alias("new_coauthors"),
+        (F.col("coauthors") - F.col("new_coauthors")).cast("bigint").alias("repeat_coauthors"),
+        F.col("circle_size").cast("bigint").alias("circle_size"),
+    )
+
+
+AUTHOR_COLLABORATION_TIMELINE_SQL = """
+WITH b AS (SELECT DISTINCT paper_id, author_id FROM stored_paper_authors),
+py AS (SELECT paper_id, CAST(min(publish_date_id) // 10000 AS INTEGER) AS year FROM stored_papers GROUP BY paper_id),
+d AS (SELECT b.paper_id, b.author_id, py.year FROM b JOIN py USING (paper_id)),
+ap AS (SELECT author_id, year, count(*) AS papers FROM d GROUP BY ALL),
+pairs AS (SELECT DISTINCT x.author_id AS a, y.author_id AS c, x.year
+          FROM d x JOIN d y ON x.paper_id = y.paper_id AND x.author_id <> y.author_id),
+firsts AS (SELECT a, c, year, min(year) OVER (PARTITION BY a, c) AS first_year FROM pairs),
+per AS (SELECT a AS author_id, year, count(*) AS coauthors,
+          count(*) FILTER (WHERE year = first_year) AS new_coauthors FROM firsts GROUP BY ALL)
+SELECT author_id, year, papers, coalesce(coauthors, 0) AS coauthors, coalesce(new_coauthors, 0) AS new_coauthors,
+  coalesce(coauthors, 0) - coalesce(new_coauthors, 0) AS repeat_coauthors,
+  CAST(sum(coalesce(new_coauthors, 0)) OVER (PARTITION BY author_id ORDER BY year) AS BIGINT) AS circle_size
+FROM ap LEFT JOIN per USING (author_id, year)
+"""
+
+
 def new_authors_per_year(bridge: DataFrame, facts: DataFrame) -> DataFrame:
     """Authors publishing for the first time each year, and their share of that year's active authors."""
     active = bridge_rows(bridge).join(paper_years(facts), "paper_id").select("author_id", "year").distinct()

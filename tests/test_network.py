@@ -14,6 +14,7 @@ CASES = [
     ("coauthor_triangles", jobs.coauthor_triangles, G.COAUTHOR_TRIANGLES_SQL),
     ("author_profile", jobs.author_profile, A.AUTHOR_PROFILE_SQL),
     ("new_authors_per_year", jobs.new_authors_per_year, A.NEW_AUTHORS_PER_YEAR_SQL),
+    ("author_collaboration_timeline", jobs.author_collaboration_timeline, A.AUTHOR_COLLABORATION_TIMELINE_SQL),
     ("author_category_affinity", jobs.author_category_affinity, A.AUTHOR_CATEGORY_AFFINITY_SQL),
     ("top_active_authors", jobs.top_active_authors, A.TOP_ACTIVE_AUTHORS_SQL),
     ("top_coauthor_pairs", jobs.top_coauthor_pairs, A.TOP_COAUTHOR_PAIRS_SQL),
@@ -245,3 +246,39 @@ def test_pagerank_with_twins_matches_power_iteration(spark):
     assert set(got) == set(order)
     for a in order:
         assert got[a] == pytest.approx(r[index[a]], rel=1e-6), a
+
+
+def test_collaboration_timeline_with_twins_matches_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    # Papers of the built bridge get years; "h" and "i" share authors in different
+    # years, and "c" has no stored date, so it does not count.
+    year_of = {"a": 2019, "b": 2020, "d": 2020, "e": 2021, "f": 2021, "g": 2020, "h": 2018, "i": 2021}
+    bridge = spark.createDataFrame(TRIANGLE_BRIDGE, "paper_id string, author_id bigint")
+    facts = spark.createDataFrame(
+        [(p, y * 10000 + 101) for p, y in year_of.items()], "paper_id string, publish_date_id int"
+    ).withColumn("category_id", F.lit(None).cast("int"))
+    got = {
+        (r.author_id, r.year): (r.papers, r.coauthors, r.new_coauthors, r.repeat_coauthors, r.circle_size)
+        for r in A.author_collaboration_timeline(bridge, facts).collect()
+    }
+    by_paper = defaultdict(set)
+    for p, a in TRIANGLE_BRIDGE:
+        if p in year_of:
+            by_paper[p].add(a)
+    want = {}
+    authors = {a for members in by_paper.values() for a in members}
+    for a in authors:
+        papers = [p for p, members in by_paper.items() if a in members]
+        first_with = {}
+        for p in papers:
+            for c in by_paper[p] - {a}:
+                first_with[c] = min(first_with.get(c, 9999), year_of[p])
+        seen = set()
+        for y in sorted({year_of[p] for p in papers}):
+            that_year = {c for p in papers if year_of[p] == y for c in by_paper[p] - {a}}
+            new = {c for c in that_year if first_with[c] == y}
+            seen |= that_year
+            n_papers = sum(1 for p in papers if year_of[p] == y)
+            want[(a, y)] = (n_papers, len(that_year), len(new), len(that_year) - len(new), len(seen))
+    assert got == want
