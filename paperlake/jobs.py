@@ -98,6 +98,10 @@ def category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.category_overlap(_raw(spark, data_dir))
 
 
+def category_cross_listing_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.category_cross_listing_trend(_raw(spark, data_dir))
+
+
 def late_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.late_landed_files(_raw(spark, data_dir))
 

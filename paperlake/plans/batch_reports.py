@@ -246,6 +246,72 @@ FROM p JOIN n na ON na.Category = category_a JOIN n nb ON nb.Category = category
 """
 
 
+def category_cross_listing_trend(bronze: DataFrame) -> DataFrame:
+    """Per category pair and publication year, titles listed under both, and their overlap.
+
+    A paper is a distinct exact title; its year is that of the earliest publication date
+    among its rows that passes the silver date rule, and titles without one are left out.
+    ``jaccard`` divides the shared titles by the titles listed under either category in
+    that year, so the trend shows fields converging or drifting apart. Titles are reduced
+    to distinct (title, category) pairs first, so the pairing join sees at most one row
+    per category for a title however often it repeats.
+    """
+    titled = bronze.filter(F.col("Title").isNotNull())
+    years = (
+        titled.groupBy("Title")
+        .agg(F.min(C.parse_publish_date(F.col("Published_Date"))).alias("first_date"))
+        .filter(F.col("first_date").isNotNull())
+        .select("Title", F.year("first_date").alias("year"))
+    )
+    listed = (
+        titled.filter(F.col("Category").isNotNull() & (F.col("Category") != ""))
+        .select("Title", "Category")
+        .distinct()
+        .join(years, "Title")
+    )
+    per_category = listed.groupBy("Category", "year").agg(F.count(F.lit(1)).alias("n"))
+    a = listed.alias("a")
+    b = listed.alias("b")
+    pairs = (
+        a.join(b, (F.col("a.Title") == F.col("b.Title")) & (F.col("a.Category") < F.col("b.Category")))
+        .groupBy(
+            F.col("a.Category").alias("category_a"), F.col("b.Category").alias("category_b"), F.col("a.year").alias("year")
+        )
+        .agg(F.count(F.lit(1)).alias("papers"))
+    )
+    na = per_category.select(F.col("Category").alias("category_a"), "year", F.col("n").alias("n_a"))
+    nb = per_category.select(F.col("Category").alias("category_b"), "year", F.col("n").alias("n_b"))
+    return (
+        pairs.join(na, ["category_a", "year"])
+        .join(nb, ["category_b", "year"])
+        .select(
+            "category_a",
+            "category_b",
+            "year",
+            "papers",
+            (F.col("papers") / (F.col("n_a") + F.col("n_b") - F.col("papers"))).alias("jaccard"),
+        )
+    )
+
+
+CATEGORY_CROSS_LISTING_TREND_SQL = r"""
+WITH t AS (
+  SELECT Title, CAST(year(min(CAST(try_strptime(
+      regexp_extract(Published_Date, '^\s*(\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2})Z', 1),
+      '%Y-%m-%dT%H:%M:%S') AS DATE))) AS INTEGER) AS year
+  FROM raw_papers WHERE Title IS NOT NULL GROUP BY Title),
+l AS (SELECT DISTINCT Title, Category FROM raw_papers
+      WHERE Title IS NOT NULL AND Category IS NOT NULL AND Category <> ''),
+dl AS (SELECT l.Title, l.Category, t.year FROM l JOIN t USING (Title) WHERE t.year IS NOT NULL),
+n AS (SELECT Category, year, count(*) AS n FROM dl GROUP BY ALL),
+p AS (SELECT a.Category AS category_a, b.Category AS category_b, a.year, count(*) AS papers
+      FROM dl a JOIN dl b ON a.Title = b.Title AND a.Category < b.Category GROUP BY ALL)
+SELECT category_a, category_b, p.year, papers, papers / (na.n + nb.n - papers) AS jaccard
+FROM p JOIN n na ON na.Category = category_a AND na.year = p.year
+  JOIN n nb ON nb.Category = category_b AND nb.year = p.year
+"""
+
+
 def late_landed_files(bronze: DataFrame) -> DataFrame:
     """Landed files with their landing delay and whether they landed after later-harvested files.
 

@@ -17,6 +17,7 @@ CASES = [
     ("mega_collaboration_papers", jobs.mega_collaboration_papers, R.MEGA_COLLABORATION_PAPERS_SQL),
     ("cross_listed_titles", jobs.cross_listed_titles, R.CROSS_LISTED_TITLES_SQL),
     ("category_overlap", jobs.category_overlap, R.CATEGORY_OVERLAP_SQL),
+    ("category_cross_listing_trend", jobs.category_cross_listing_trend, R.CATEGORY_CROSS_LISTING_TREND_SQL),
     ("late_landed_files", jobs.late_landed_files, R.LATE_LANDED_FILES_SQL),
 ]
 
@@ -34,3 +35,31 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name, job, sql):
 def test_collaboration_index_is_sorted_by_year(spark, sf_dir):
     years = [r.Publish_Year for r in jobs.collaboration_index(spark, sf_dir).collect()]
     assert years == sorted(years)
+
+
+def test_cross_listing_trend_by_hand(spark):
+    # Made-up titles: a repeated row, a title whose rows carry two dates (the earliest
+    # valid one sets the year), a title with no valid date, a NULL title, and empty or
+    # NULL categories, which list nothing.
+    rows = [
+        ("T1", "cs.AI", "2020-05-01T00:00:00Z"),
+        ("T1", "cs.LG", "2019-12-31T10:00:00Z"),
+        ("T1", "cs.LG", "2019-12-31T10:00:00Z"),
+        ("T2", "cs.AI", "not a date"),
+        ("T2", "cs.CV", None),
+        ("T3", "cs.AI", "2019-02-02T00:00:00Z"),
+        ("T3", "cs.LG", "2019-02-02T00:00:00Z"),
+        ("T3", "", "2019-02-02T00:00:00Z"),
+        ("T3", None, "2019-02-02T00:00:00Z"),
+        (None, "cs.AI", "2019-01-01T00:00:00Z"),
+        (None, "cs.LG", "2019-01-01T00:00:00Z"),
+        ("T4", "cs.AI", "2019-03-03T00:00:00Z"),
+        ("T5", "cs.LG", "2021-01-01T00:00:00Z"),
+        ("T5", "cs.CV", "2021-06-01T00:00:00Z"),
+    ]
+    bronze = spark.createDataFrame(rows, "Title string, Category string, Published_Date string")
+    got = {(r.category_a, r.category_b, r.year): (r.papers, r.jaccard) for r in R.category_cross_listing_trend(bronze).collect()}
+    assert got == {
+        ("cs.AI", "cs.LG", 2019): (2, pytest.approx(2 / 3)),
+        ("cs.CV", "cs.LG", 2021): (1, pytest.approx(1.0)),
+    }
