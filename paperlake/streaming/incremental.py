@@ -29,24 +29,26 @@ from paperlake.plans.star_load import load_star_schema
 from paperlake.sources import feeds
 
 
-def bronze_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed bronze Parquet files as a stream, oldest file first."""
-    return (
-        spark.readStream.schema(schemas.RAW_PAPERS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(landing)
-    )
+def _file_stream(spark: SparkSession, schema, landing: str, files_per_batch: int | None):
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
-def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed feed pages (Parquet files with the feed page schema) as a stream."""
-    return (
-        spark.readStream.schema(schemas.FEED_PAGES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(landing)
-    )
+def bronze_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed bronze Parquet files as a stream, oldest file first.
+
+    By default a run takes every file landed since the last run in one micro-batch;
+    ``files_per_batch`` caps the files per micro-batch when a backlog is too large
+    for one. Results do not depend on where batches are cut.
+    """
+    return _file_stream(spark, schemas.RAW_PAPERS, landing, files_per_batch)
+
+
+def feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed feed pages (Parquet files with the feed page schema) as a stream, batched as ``bronze_stream``."""
+    return _file_stream(spark, schemas.FEED_PAGES, landing, files_per_batch)
 
 
 # The state store for keyed state that grows with the data, unless the session names one.
@@ -240,17 +242,22 @@ def ingest_feed_pages(stream: DataFrame, out_dir: str, checkpoint: str, target:
         if not runs:
             return
         pages = spark.read.parquet(f"{out_dir}/parsed/_batch_id=*").drop("_batch_id").filter(F.col("run_id").isin(runs))
-        status = feeds.page_status(pages.dropDuplicates(["fetch_id"]), target)
-        entries = feeds.used_entries_of(status)
-        bronze = feeds.first_title_per_run(feeds.bronze_from_entries(entries))
-        replace_runs = {"partitionOverwriteMode": "dynamic"}
-        bronze.write.mode("overwrite").options(**replace_runs).partitionBy("run_id").parquet(f"{out_dir}/bronze")
-        status.filter(F.col("status").isin("failed", "malformed")).select(
-            "run_id", "fetch_id", "category", "page_start", F.col("status").alias("reason")
-        ).write.mode("overwrite").options(**replace_runs).partitionBy("run_id").parquet(f"{out_dir}/quarantine_pages")
-        feeds.rejected_entries(entries).join(entries.select("fetch_id", "run_id").distinct(), "fetch_id").write.mode(
-            "overwrite"
-        ).options(**replace_runs).partitionBy("run_id").parquet(f"{out_dir}/quarantine_entries")
+        # Status and entries feed three writes; keep them (spilling to disk) for this batch only.
+        status = feeds.page_status(pages.dropDuplicates(["fetch_id"]), target).persist()
+        entries = feeds.used_entries_of(status).persist()
+        try:
+            bronze = feeds.first_title_per_run(feeds.bronze_from_entries(entries))
+            replace_runs = {"partitionOverwriteMode": "dynamic"}
+            bronze.write.mode("overwrite").options(**replace_runs).partitionBy("run_id").parquet(f"{out_dir}/bronze")
+            status.filter(F.col("status").isin("failed", "malformed")).select(
+                "run_id", "fetch_id", "category", "page_start", F.col("status").alias("reason")
+            ).write.mode("overwrite").options(**replace_runs).partitionBy("run_id").parquet(f"{out_dir}/quarantine_pages")
+            feeds.rejected_entries(entries).join(entries.select("fetch_id", "run_id").distinct(), "fetch_id").write.mode(
+                "overwrite"
+            ).options(**replace_runs).partitionBy("run_id").parquet(f"{out_dir}/quarantine_entries")
+        finally:
+            entries.unpersist()
+            status.unpersist()
 
     _run(stream.sparkSession, stream.writeStream.foreachBatch(ingest), checkpoint)
 
