@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from paperlake.sources.tables import shared_dir
 
@@ -311,9 +312,15 @@ def bipartite_components(memberships: DataFrame, max_steps: int = 10_000) -> Dat
     then jump to their own label's label, which roughly halves path lengths each step.
     Stops when no label changes, so the result does not depend on partitioning or row
     order. A group of n members costs n rows per step, never n^2.
+
+    A member's label never grows from one step to the next, so for integer members an
+    unchanged label sum means no label changed: the test is one aggregate over the cached
+    step, not a join. Other member types compare each label with the previous step.
     """
     rows = memberships.select("group", "member").distinct().cache()
     labels = _cut(rows.select("member").distinct().withColumn("label", F.col("member")), 0)
+    numeric = isinstance(labels.schema["label"].dataType, IntegralType)
+    total = _label_sum(labels) if numeric else None
     for step in range(1, max_steps + 1):
         group_label = rows.join(labels, "member").groupBy("group").agg(F.min("label").alias("label"))
         hooked = rows.join(group_label, "group").groupBy("member").agg(F.min("label").alias("label"))
@@ -322,16 +329,26 @@ def bipartite_components(memberships: DataFrame, max_steps: int = 10_000) -> Dat
             "member", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
         )
         new = _cut(jumped, step)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "member").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
+        if numeric:
+            new_total = _label_sum(new)
+            done = new_total == total
+            total = new_total
+        else:
+            done = new.join(labels.withColumnRenamed("label", "old"), "member").filter(
+                F.col("label") != F.col("old")
+            ).limit(1).count() == 0
         labels.unpersist()
         labels = new
-        if changed == 0:
+        if done:
             break
     return labels.select("member", F.col("label").alias("component"))
 
 
+def _label_sum(labels: DataFrame):
+    """Exact sum of all labels (as a wide decimal, so it cannot overflow)."""
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
+
 def coauthor_components(bridge: DataFrame) -> DataFrame:
     """Label each author with the smallest author id reachable through shared papers, and the component size."""
     labels = bipartite_components(

@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -282,3 +283,31 @@ def test_collaboration_timeline_with_twins_matches_brute_force(spark):
             n_papers = sum(1 for p in papers if year_of[p] == y)
             want[(a, y)] = (n_papers, len(that_year), len(new), len(that_year) - len(new), len(seen))
     assert got == want
+
+
+def test_components_converge_on_long_chains(spark):
+    rng = random.Random(7)
+    ids = list(range(1, 41))
+    rng.shuffle(ids)
+    # A chain of 40 members in scrambled id order: group g links ids[g] and ids[g + 1].
+    rows = [(g, ids[g]) for g in range(39)] + [(g, ids[g + 1]) for g in range(39)]
+    # One large group, a repeated membership and a member alone in its group.
+    rows += [(1000, m) for m in range(400, 460)] + [(1000, 400), (2000, 999)]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    by_group = {}
+    for g, m in rows:
+        by_group.setdefault(g, []).append(m)
+    for members in by_group.values():
+        for m in members:
+            a, b = find(members[0]), find(m)
+            parent[max(a, b)] = min(a, b)
+    want = {m: min(x for x in parent if find(x) == find(m)) for m in parent}
+    got = G.bipartite_components(spark.createDataFrame(rows, "group bigint, member bigint"))
+    assert {r.member: r.component for r in got.collect()} == want
