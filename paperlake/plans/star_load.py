@@ -35,7 +35,11 @@ def load_star_schema(
     ``order`` (smallest ``ingest_seq`` by default). Its category id is that of the stored or newly added category with
     exactly its name. ``stop_after_dimensions`` ends the load after the dimensions, as an
     interrupted run would.
+
+    The batch itself is cut from its lineage first: the dimensions and the facts all
+    read it, and the cleaning and dedup behind it should run once, not once per table.
     """
+    silver = _frozen(silver)
     categories = _frozen(D.new_categories(silver, warehouse.read("stored_categories")))
     warehouse.append("stored_categories", categories)
     authors = _frozen(D.new_authors(silver, warehouse.read("stored_authors")))
