@@ -184,8 +184,8 @@ def secret_spans(text: Column, thresholds: list[float]) -> Column:
     return _let(known_spans(text), with_random)
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with each stretch covered by spans replaced by ``[secret]``."""
+def redacted(text: Column, thresholds: list[float]) -> Column:
+    """``text`` with each stretch covered by secrets replaced by ``[secret]``; NULL stays NULL."""
 
     def add(state: Column, s: Column) -> Column:
         gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
@@ -195,9 +195,14 @@ def redacted(text: Column, spans: Column) -> Column:
             F.when(ahead, F.concat(state["out"], gap, F.lit("[secret]"))).otherwise(state["out"]).alias("out"),
         )
 
+    def rest(state: Column) -> Column:
+        return F.concat(state["out"], F.substring(text, state["at"] + 1, F.char_length(text)))
+
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.char_length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, add, rest))
+    without = _let(
+        secret_spans(text, thresholds), lambda spans: F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, add, rest))
+    )
+    return F.when(text.isNotNull(), without)
 
 
 def written(spans: Column) -> Column:
