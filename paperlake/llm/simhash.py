@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from xxhash import xxh64_intdigest
 
+from paperlake.llm.components import link_components
 from paperlake.llm.staging import saved
-from paperlake.operators.graph import bipartite_components
 
 BITS = 64
 HASH_SEED = 42
@@ -102,7 +102,7 @@ def segment_count(distinct: int, max_bits: int) -> int:
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int, segments: int) -> DataFrame:
-    """Pairs (a, b), a < b, of the distinct ``print`` values within ``max_bits`` bits.
+    """Pairs (low, high) of the distinct ``print`` values within ``max_bits`` bits.
 
     A pair is returned once for each segment choice on which it agrees.
     """
@@ -113,12 +113,12 @@ def linked_fingerprints(prints: DataFrame, max_bits: int, segments: int) -> Data
         for n, chosen in enumerate(combinations(range(segments), segments - max_bits))
     ]
     keyed = prints.select("print", F.explode(F.array(*keys)).alias("key")).select("print", "key.choice", "key.bits")
-    left = keyed.select("choice", "bits", F.col("print").alias("a"))
-    right = keyed.select("choice", "bits", F.col("print").alias("b"))
-    differing = F.col("a").bitwiseXOR(F.col("b"))
-    near = (F.col("a") < F.col("b")) & ring_condition(differing, parts, max_bits) & (F.bit_count(differing) <= max_bits)
+    left = keyed.select("choice", "bits", F.col("print").alias("low"))
+    right = keyed.select("choice", "bits", F.col("print").alias("high"))
+    differing = F.col("low").bitwiseXOR(F.col("high"))
+    near = (F.col("low") < F.col("high")) & ring_condition(differing, parts, max_bits) & (F.bit_count(differing) <= max_bits)
     same = (left["choice"] == right["choice"]) & (left["bits"] == right["bits"])
-    return left.join(right, same & near).select("a", "b")
+    return left.join(right, same & near).select("low", "high")
 
 
 def near_duplicates(
@@ -133,12 +133,10 @@ def near_duplicates(
     """
     rows = saved(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("print")), "prints")
     nodes = saved(rows.groupBy("print").agg(F.min("id").alias("first_id")), "distinct-prints")
-    links = saved(linked_fingerprints(nodes, max_bits, segment_count(nodes.count(), max_bits)).distinct(), "links")
-    members = links.select(F.struct("a", "b").alias("group"), F.explode(F.array("a", "b")).alias("member"))
-    found = bipartite_components(members).withColumnRenamed("member", "print")
+    links = linked_fingerprints(nodes, max_bits, segment_count(nodes.count(), max_bits))
+    found = link_components(links).withColumnRenamed("node", "print")
     placed = saved(
-        nodes.join(found, "print", "left").select("print", "first_id", F.coalesce("component", "print").alias("root")),
-        "print-roots",
+        nodes.join(found, "print", "left").select("print", "first_id", F.coalesce("root", "print").alias("root")), "print-roots"
     )
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component"))
     components = saved(placed.join(smallest, "root").select("print", "component"), "print-components")
