@@ -153,3 +153,19 @@ def decoded(ids: Column, model: bytes) -> Column:
         return pd.Series([codec.decode(() if row is None else row.tolist()) for row in rows], dtype=object)
 
     return of(ids)
+
+
+def round_trip(text: Column, model: bytes) -> Column:
+    """A struct of ``ids`` as from ``encoded`` and ``text`` as from ``decoded``, with each text encoded once."""
+
+    @pandas_udf("ids array<int>, text string")
+    def of(texts: pd.Series) -> pd.DataFrame:
+        codec = _codecs[model]
+        ids, again = [], []
+        for t in texts:
+            found = [*codec.encode(t or ""), codec.end]
+            ids.append(np.array(found, np.int32))
+            again.append(codec.decode(found))
+        return pd.DataFrame({"ids": ids, "text": again})
+
+    return of(text)

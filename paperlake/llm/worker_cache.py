@@ -13,7 +13,7 @@ class Remembered(dict):
     used again are carried on; so common words stay and rare ones go.
     """
 
-    def __init__(self, make: Callable, limit: int = 1 << 18):
+    def __init__(self, make: Callable, limit: int = 1 << 17):
         super().__init__()
         self.make, self.limit, self.older = make, limit, {}
 
