@@ -13,7 +13,7 @@ from paperlake.llm.chat_format import ChatTemplate, format_conversations, read_b
 from paperlake.llm.curve_shards import write_shards
 from paperlake.llm.digest_index import DigestIndex
 from paperlake.llm.packing import pack_documents
-from paperlake.llm.piece_codec import round_trip
+from paperlake.llm.piece_codec import encode_texts
 from paperlake.llm.simhash import near_duplicates
 from paperlake.llm.toxicity import toxicity, train
 from paperlake.llm.vector_search import nearest_vectors
@@ -116,12 +116,12 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode the ``documents`` into pieces and decode them again, with digests of both."""
     model = _tokenizer_file(tokenizer_dir, "piece_bpe_32k.model")
-    found = read_table(spark, data_dir, "documents").select("doc_id", round_trip(F.col("text"), model).alias("found"))
+    found = encode_texts(read_table(spark, data_dir, "documents"), model)
     return found.select(
-        "doc_id",
-        F.size("found.ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join("found.ids", " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("found.text").cast("binary"), 256).alias("decoded_sha256"),
+        F.col("id").alias("doc_id"),
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -1,24 +1,26 @@
 """Exact SentencePiece BPE encoding by backtracking, and decoding.
 
-Merging is never simulated over a whole text. An Aho-Corasick automaton finds all pieces
-in a word; the encoder takes the longest at each position, checks that it may stand after
-the piece before it, and goes back to a shorter one when it cannot go on. Two neighbours
-are compatible if merging their joined characters gives the same two pieces again; a
-sequence whose neighbours all are is the one that merging gives. A bitfield remembers
-positions from which no end was reached, so that the work stays linear.
+Merging is never simulated over a whole text. An Aho-Corasick automaton finds the longest
+piece at a position; the encoder takes it, checks that it may stand after the piece before
+it, and goes back to a shorter one when it cannot go on. Two neighbours are compatible if
+merging their joined characters gives the same two pieces again; a sequence whose
+neighbours all are is the one that merging gives. A field remembers positions from which
+no end was reached, so that the work stays linear.
 """
 
 from __future__ import annotations
 
 import codecs
 import re
+from array import array
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from paperlake.llm.worker_cache import Remembered
@@ -58,14 +60,16 @@ class PieceCodec:
         if any(len(RUN.findall(p)) > 1 for p in self.ids) or library.normalize(" Å\n a ") != f"{SPACE}{SPACE}Å\n{SPACE}a{SPACE}":
             raise ValueError("the model normalises texts or has pieces that reach from letters or signs into others")
         self.scores = {p: library.get_score(i) for p, i in self.ids.items()}
+        made = {p for p in self.ids if self.merged(p) == [p]}  # others never come out of merging
+        self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in made), "") for p in made}
+        self.reach = max(map(len, made))
         self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            if self.merged(piece) == [piece]:  # others never come out of merging
-                self.automaton.add_word(piece, piece)
+        for piece in made:
+            self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        self.compatible = Remembered(lambda pair: self.merged("".join(pair)) == [*pair])
+        self.compatible = Remembered(lambda pair: self.merged("".join(pair)) == [*pair], limit=1 << 18)
         self.runs = Remembered(self.encode_run)
-        self.words = Remembered(lambda word: tuple(i for run in RUN.findall(word) for i in self.runs[run]))
+        self.words = Remembered(lambda word: b"".join([self.runs[run] for run in RUN.findall(word)]))
 
     def merged(self, text: str) -> list[str]:
         """Merge the characters of a short string: best score first, then leftmost."""
@@ -78,47 +82,45 @@ class PieceCodec:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def encode_run(self, word: str) -> tuple[int, ...]:
-        """Ids of a string that no piece reaches out of."""
-        starting: list[list[str]] = [[] for _ in word]  # the pieces that start at each place, shortest first
-        for last, piece in self.automaton.iter(word):
-            starting[last + 1 - len(piece)].append(piece)
-        compatible, size = self.compatible, len(word)
-        failed = bytearray(size + 1)
+    def encode_run(self, word: str) -> bytes:
+        """Ids of a string that no piece reaches out of, as 32-bit numbers."""
+        compatible, shorter, longest, size = self.compatible, self.shorter, self.automaton.iter_long, len(word)
+        reach, failed = self.reach, bytearray(size + 1)
         taken: list[str] = []
-        at, before = 0, ""
+        at, before, piece = 0, "", None
         while at < size:
-            options = starting[at]
-            while options:
-                piece = options.pop()
-                if not failed[at + len(piece)] and (not before or compatible[before, piece]):
+            if piece is None:
+                last, piece = next(longest(word[at : at + reach]), (0, ""))
+                if last + 1 != len(piece):  # it starts later
+                    piece = ""
+                if not piece:  # a character without a piece stands alone; nothing merges with it
+                    taken.append(word[at])
+                    at, before, piece = at + 1, "", None
+                    continue
+            while piece:
+                end = at + len(piece)
+                if not failed[end] and (not before or compatible[before, piece]):
                     taken.append(piece)
-                    before = piece
-                    at += len(piece)
+                    at, before, piece = end, piece, None
                     break
+                piece = shorter[piece]
             else:
-                if word[at] not in self.ids:  # stands alone; nothing merges with it
-                    taken.append(word[at])
-                    before = ""
-                    at += 1
-                    continue
                 failed[at] = 1  # what comes before a place is settled by the text, so this holds for all ways to it
-                at -= len(taken.pop())
+                at -= len(before)
+                piece = shorter[taken.pop()]
                 before = taken[-1] if taken and taken[-1] in self.ids else ""
-        ids: list[int] = []
+        ids = array("i")
         for piece in taken:
             if piece in self.ids:
                 ids.append(self.ids[piece])
             else:
                 ids.extend(self.bytes[b] for b in piece.encode())
-        return tuple(ids)
+        return ids.tobytes()
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of ``text`` without start or end ids; an empty text has none."""
-        if not text:
-            return []
-        marked = SPACE + text.replace(" ", SPACE)
-        return [i for word in WORD.findall(marked) for i in self.words[word]]
+        marked = SPACE + text.replace(" ", SPACE) if text else ""
+        return np.frombuffer(b"".join(map(self.words.__getitem__, WORD.findall(marked))), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space put first; bytes that form no character become U+FFFD."""
@@ -133,39 +135,28 @@ class PieceCodec:
 _codecs = Remembered(PieceCodec, limit=4)
 
 
-def encoded(text: Column, model: bytes) -> Column:
-    """Ids of a text column with the end id, as ``array<int>``; NULL counts as empty."""
-
-    @pandas_udf("array<int>")
-    def of(texts: pd.Series) -> pd.Series:
-        codec = _codecs[model]
-        return pd.Series([np.array([*codec.encode(t or ""), codec.end], np.int32) for t in texts])
-
-    return of(text)
-
-
-def decoded(ids: Column, model: bytes) -> Column:
-    """The texts of an ``array<int>`` column of ids; NULL counts as no ids."""
+#: Texts whose results are handed on together.
+TEXTS_PER_BATCH = 256
 
-    @pandas_udf("string")
-    def of(rows: pd.Series) -> pd.Series:
-        codec = _codecs[model]
-        return pd.Series([codec.decode(() if row is None else row.tolist()) for row in rows], dtype=object)
-
-    return of(ids)
 
+def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per row of ``docs``: ``id``, ``ids`` (with the end id) and ``decoded``, the text that they give.
 
-def round_trip(text: Column, model: bytes) -> Column:
-    """A struct of ``ids`` as from ``encoded`` and ``text`` as from ``decoded``, with each text encoded once."""
+    ``model`` is the content of the model file. NULL and empty texts have the end id alone.
+    Repeated rows are each encoded. Other columns, whatever their names, are not read.
+    """
+    id_type = docs.schema[id_col].dataType.simpleString()
 
-    @pandas_udf("ids array<int>, text string")
-    def of(texts: pd.Series) -> pd.DataFrame:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codecs[model]
-        ids, again = [], []
-        for t in texts:
-            found = [*codec.encode(t or ""), codec.end]
-            ids.append(np.array(found, np.int32))
-            again.append(codec.decode(found))
-        return pd.DataFrame({"ids": ids, "text": again})
-
-    return of(text)
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_PER_BATCH):
+                part = batch.slice(at, TEXTS_PER_BATCH)
+                ids = [np.append(codec.encode(t or ""), np.int32(codec.end)) for t in part.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array(ids, pa.list_(pa.int32())), pa.array([codec.decode(i.tolist()) for i in ids], pa.string())],
+                    names=["id", "ids", "decoded"],
+                )
+
+    narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return narrow.mapInArrow(encoded, f"id {id_type}, ids array<int>, decoded string")
