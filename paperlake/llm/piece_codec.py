@@ -68,8 +68,7 @@ class PieceCodec:
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
         self.compatible = Remembered(lambda pair: self.merged("".join(pair)) == [*pair], limit=1 << 18)
-        self.runs = Remembered(self.encode_run)
-        self.words = Remembered(lambda word: b"".join([self.runs[run] for run in RUN.findall(word)]))
+        self.words = Remembered(self.encode_word, limit=1 << 18)
 
     def merged(self, text: str) -> list[str]:
         """Merge the characters of a short string: best score first, then leftmost."""
@@ -82,6 +81,12 @@ class PieceCodec:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
+    def encode_word(self, word: str) -> bytes:
+        """Ids of a word as 32-bit numbers; its runs of letters and of signs are remembered too."""
+        if word.lstrip(SPACE).isalpha() or len(runs := RUN.findall(word)) == 1:
+            return self.encode_run(word)
+        return b"".join([self.words[run] for run in runs])
+
     def encode_run(self, word: str) -> bytes:
         """Ids of a string that no piece reaches out of, as 32-bit numbers."""
         compatible, shorter, longest, size = self.compatible, self.shorter, self.automaton.iter_long, len(word)
