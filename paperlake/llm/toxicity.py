@@ -94,9 +94,9 @@ def fit(texts: list[str], labels: list[int], how: Training = Training()) -> dict
     base = (y.sum() + 0.5) / (len(y) + 1)
     if not 0 < y.sum() < len(y):
         return {"": float(np.log(base / (1 - base)))}
-    found = [features(t) for t in texts]
     seen, toxic = Counter(), Counter()
-    for row, label in zip(found, labels, strict=True):
+    for text, label in zip(texts, labels, strict=True):  # features are found again below, as holding all takes much memory
+        row = features(text)
         seen.update(row)
         if label:
             toxic.update(row)
@@ -109,10 +109,12 @@ def fit(texts: list[str], labels: list[int], how: Training = Training()) -> dict
     told = {n: e for n in seen if seen[n] >= how.least_texts and (e := evidence(n)) >= how.least_evidence}
     names = sorted(told, key=lambda n: (-told[n], n))[: how.max_features]
     number = {n: i for i, n in enumerate(names)}
+    del seen, toxic
     numbered = lambda rows: _Rows([[number[n] for n in row if n in number] for row in rows], len(names))
-    x = numbered(found)
-    pairs = [(row, features(other)) for t, row in zip(texts, found, strict=True) if (other := swapped(t, how.groups)) is not None]
-    gone, come = numbered([a - b for a, b in pairs]), numbered([b - a for a, b in pairs])
+    x = numbered(map(features, texts))
+    pairs = [(t, other) for t in texts if (other := swapped(t, how.groups)) is not None]
+    gone = numbered(features(a) - features(b) for a, b in pairs)
+    come = numbered(features(b) - features(a) for a, b in pairs)
 
     weights, constant = np.zeros(len(names)), float(np.log(base / (1 - base)))
     first, second = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
