@@ -269,7 +269,7 @@ def paper_author_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seeded_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> ParquetWarehouse:
-    """A new Parquet warehouse holding a copy of the stored tables of ``data_dir``."""
+    """A Parquet warehouse under ``root``; a new one starts with the stored tables of ``data_dir``."""
     warehouse = ParquetWarehouse(spark, root or fresh_dir(spark, "warehouse"))
     warehouse.seed({name: _wh(spark, data_dir, name) for name in WAREHOUSE_TABLES})
     return warehouse

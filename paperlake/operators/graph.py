@@ -340,8 +340,8 @@ def bipartite_components(memberships: DataFrame, max_steps: int = 10_000) -> Dat
         labels.unpersist()
         labels = new
         if done:
-            break
-    return labels.select("member", F.col("label").alias("component"))
+            return labels.select("member", F.col("label").alias("component"))
+    raise RuntimeError(f"labels still change after {max_steps} steps")
 
 
 def _label_sum(labels: DataFrame):
@@ -477,6 +477,8 @@ def author_pagerank(
         level_moved = abs(level - start_level) / level
         if max(moved or 0.0, level_moved) < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_steps} steps")
     return members.join(part, "class_id", "left").select(
         "author_id", (F.coalesce("part", F.lit(0.0)) + F.lit(level)).alias("pagerank")
     )

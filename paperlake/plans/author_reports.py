@@ -46,7 +46,7 @@ def author_profile(authors: DataFrame, bridge: DataFrame, facts: DataFrame) -> D
         .groupBy("author_id")
         .agg(F.count(F.lit(1)).alias("categories"))
     )
-    coauthors = distinct_coauthors(rows).select("author_id", F.col("degree").alias("coauthors"))
+    coauthors = distinct_coauthors(dated.select(*rows.columns)).select("author_id", F.col("degree").alias("coauthors"))
     return (
         authors.select("author_id", "author_name")
         .join(activity, "author_id", "left")
@@ -72,7 +72,8 @@ act AS (SELECT author_id, count(*) AS papers, min(year) AS first_year, max(year)
 cat AS (SELECT author_id, count(DISTINCT category_id) AS categories
         FROM b JOIN py USING (paper_id) JOIN stored_papers f USING (paper_id) GROUP BY author_id),
 co AS (SELECT x.author_id, count(DISTINCT y.author_id) AS coauthors
-       FROM b x JOIN b y ON x.paper_id = y.paper_id AND x.author_id <> y.author_id GROUP BY x.author_id)
+       FROM b x JOIN py ON x.paper_id = py.paper_id
+       JOIN b y ON x.paper_id = y.paper_id AND x.author_id <> y.author_id GROUP BY x.author_id)
 SELECT a.author_id, a.author_name, coalesce(papers, 0) AS papers, first_year, last_year,
   coalesce(categories, 0) AS categories, coalesce(coauthors, 0) AS coauthors
 FROM stored_authors a LEFT JOIN act USING (author_id) LEFT JOIN cat USING (author_id) LEFT JOIN co USING (author_id)

@@ -51,9 +51,23 @@ class ParquetWarehouse:
         ).parquet(self.path(name))
 
     def seed(self, tables: dict[str, DataFrame]) -> None:
-        """Start the warehouse from existing tables (for example an export of another warehouse)."""
+        """Start the warehouse from existing tables (for example an export of another warehouse).
+
+        Tables that the warehouse already has stay as they are, so a repeated load does not
+        add the same rows again.
+        """
         for name, df in tables.items():
-            self.append(name, df)
+            if not self.has(name):
+                self.append(name, df)
+
+    def has(self, name: str) -> bool:
+        try:
+            self.spark.read.parquet(self.path(name))
+        except AnalysisException as err:
+            if _missing_path(err):
+                return False
+            raise
+        return True
 
 
 class JdbcWarehouse:

@@ -153,3 +153,17 @@ def test_health_and_summary_match_rules(spark, case):
         entries = [e for p in ref.distinct_pages(rows) if p["fetch_id"] in used_ids for e in ref.entries_of(p["xml"])]
         bad = sum(1 for e in entries if ref.problem(*ref.fields(e)[:4]))
         assert (h.entries_used, h.entries_rejected) == (len(entries) - bad, bad)
+
+
+def test_root_namespace_with_either_quote_and_any_prefix(spark):
+    atom, other = "http://www.w3.org/2005/Atom", "http://example.org/other"
+    # Made-up feeds that differ in how the root element names its namespace.
+    feeds_by_id = {
+        1: f"<feed xmlns='{atom}'/>",
+        2: f"<a:feed xmlns:a='{atom}'></a:feed>",
+        3: f'<feed xmlns="{other}" xmlns:a="{atom}"></feed>',
+        4: f'<o:feed xmlns:o="{other}" xmlns="{atom}"></o:feed>',
+    }
+    pages = spark.createDataFrame(list(feeds_by_id.items()), "fetch_id bigint, xml string")
+    found = {r.fetch_id: r.well_formed for r in feeds.parse_pages(pages).collect()}
+    assert found == {1: True, 2: True, 3: False, 4: False}

@@ -7,7 +7,7 @@ from paperlake.operators import dimensions as D
 from paperlake.operators.silver import silver_batch
 from paperlake.plans import star_load as L
 from paperlake.sources.tables import fresh_dir
-from paperlake.sources.warehouse import ParquetWarehouse
+from paperlake.sources.warehouse import WAREHOUSE_TABLES, ParquetWarehouse
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -110,3 +110,12 @@ def test_surrogate_keys_are_dense_and_ordered(spark):
     got = D.assign_surrogate_keys(names, "k", "id", 40).orderBy("id").collect()
     assert [r.id for r in got] == list(range(41, 541))
     assert [r.k for r in got] == sorted(r.k for r in got)
+
+
+def test_repeated_load_changes_nothing(spark, odd_dir):
+    root = fresh_dir(spark, "repeated-load")
+    sizes = []
+    for _ in range(2):
+        jobs.star_schema_load(spark, odd_dir, root).count()
+        sizes.append({name: spark.read.parquet(f"{root}/{name}").count() for name in WAREHOUSE_TABLES})
+    assert sizes[0] == sizes[1]
