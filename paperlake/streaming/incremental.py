@@ -270,4 +270,5 @@ def ingested_bronze(spark: SparkSession, out_dir: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err):
             return spark.createDataFrame([], "run_id bigint")
         raise
-    return rows.select(*feeds.BRONZE_FEED_COLUMNS)
+    # The type inferred from folder names depends on the values.
+    return rows.withColumn("run_id", F.col("run_id").cast("bigint")).select(*feeds.BRONZE_FEED_COLUMNS)
