@@ -34,8 +34,9 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_papers")
 
 
-def _batch(spark: SparkSession, data_dir: str, keep_landing: bool = False) -> DataFrame:
-    return S.silver_batch(_raw(spark, data_dir), keep_landing=keep_landing)
+def _batch(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The silver batch, with all its columns unless some are named."""
+    return S.silver_batch(_raw(spark, data_dir), columns)
 
 
 # Bronze and silver
@@ -58,36 +59,36 @@ def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collaboration_index(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Write the yearly collaboration report as one CSV file, and return it as read back."""
-    report = R.collaboration_index(_batch(spark, data_dir))
+    report = R.collaboration_index(_batch(spark, data_dir, "Publish_Year", "Author_Count"))
     path = report_dir or fresh_dir(spark, "collaboration_index")
     csv_files.write_report_csv(report, path)
     return csv_files.read_report_csv(spark, path, report.schema)
 
 
 def collaboration_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.collaboration_by_category(_batch(spark, data_dir))
+    return R.collaboration_by_category(_batch(spark, data_dir, "Main_Category", "Publish_Year", "Author_Count"))
 
 
 def author_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.author_count_histogram(_batch(spark, data_dir))
+    return R.author_count_histogram(_batch(spark, data_dir, "Publish_Year", "Author_Count"))
 
 
 def text_length_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.text_length_by_category_year(_batch(spark, data_dir))
+    return R.text_length_by_category_year(_batch(spark, data_dir, "Main_Category", "Publish_Year", "Title_Word_Count", "Abstract_Word_Count"))
 
 
 def pdf_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.pdf_link_coverage(_batch(spark, data_dir))
+    return R.pdf_link_coverage(_batch(spark, data_dir, "Main_Category", "Publish_Year", "PDF_Link"))
 
 
 def mega_collaboration_papers(spark: SparkSession, data_dir: str, min_authors: int = 100) -> DataFrame:
-    return R.mega_collaboration_papers(_batch(spark, data_dir), min_authors)
+    return R.mega_collaboration_papers(_batch(spark, data_dir, "ingest_seq", "Title_Cleaned", "Publish_Year", "Main_Category", "Author_Count", "Authors_Array"), min_authors)
 
 
 def stratified_paper_sample(
     spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17
 ) -> DataFrame:
-    return R.stratified_paper_sample(_batch(spark, data_dir), fraction, seed)
+    return R.stratified_paper_sample(_batch(spark, data_dir, "ingest_seq", "Main_Category", "Title_Cleaned", "Publish_Year"), fraction, seed)
 
 
 def cross_listed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,19 +246,19 @@ def author_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.new_categories(_batch(spark, data_dir), _wh(spark, data_dir, "stored_categories"))
+    return D.new_categories(_batch(spark, data_dir, "Main_Category"), _wh(spark, data_dir, "stored_categories"))
 
 
 def new_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.new_authors(_batch(spark, data_dir), _wh(spark, data_dir, "stored_authors"))
+    return D.new_authors(_batch(spark, data_dir, "Authors_Array"), _wh(spark, data_dir, "stored_authors"))
 
 
 def new_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.new_dates(_batch(spark, data_dir), _wh(spark, data_dir, "stored_dates"))
+    return D.new_dates(_batch(spark, data_dir, "Publish_Date_Parsed"), _wh(spark, data_dir, "stored_dates"))
 
 
 def category_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.category_resolution(_batch(spark, data_dir), _wh(spark, data_dir, "stored_categories"))
+    return D.category_resolution(_batch(spark, data_dir, "ingest_seq", "Main_Category"), _wh(spark, data_dir, "stored_categories"))
 
 
 def fact_papers_reference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +266,7 @@ def fact_papers_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paper_author_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.paper_author_bridge(_batch(spark, data_dir), _wh(spark, data_dir, "stored_authors"))
+    return D.paper_author_bridge(_batch(spark, data_dir, "ingest_seq", "Title_Cleaned", "Authors_Array"), _wh(spark, data_dir, "stored_authors"))
 
 
 def seeded_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> ParquetWarehouse:
@@ -317,15 +318,15 @@ def feed_to_bronze(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def approx_distinct_authors_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.approx_distinct_authors_by_year(_batch(spark, data_dir))
+    return K.approx_distinct_authors_by_year(_batch(spark, data_dir, "Publish_Year", "Authors_Array"))
 
 
 def approx_abstract_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.approx_abstract_length_quantiles(_batch(spark, data_dir))
+    return K.approx_abstract_length_quantiles(_batch(spark, data_dir, "Main_Category", "Abstract_Word_Count"))
 
 
 def approx_heavy_authors(spark: SparkSession, data_dir: str, phi: float = 0.001) -> DataFrame:
-    return K.approx_heavy_authors(_batch(spark, data_dir), phi)
+    return K.approx_heavy_authors(_batch(spark, data_dir, "Publish_Year", "Authors_Array"), phi)
 
 
 def silver_archive(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
@@ -342,11 +343,11 @@ def bronze_roundtrip(spark: SparkSession, data_dir: str, csv_dir: str | None = N
 
 
 def trending_title_terms(spark: SparkSession, data_dir: str, year: int | None = None, k: int = 25) -> DataFrame:
-    return TM.trending_title_terms(_batch(spark, data_dir), year, k)
+    return TM.trending_title_terms(_batch(spark, data_dir, "Publish_Year", "Title_Cleaned"), year, k)
 
 
 def near_duplicate_abstracts(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
-    return TM.near_duplicate_abstracts(_batch(spark, data_dir), threshold)
+    return TM.near_duplicate_abstracts(_batch(spark, data_dir, "ingest_seq", "Title_Cleaned", "Abstract_Cleaned"), threshold)
 
 
 # Models
@@ -354,12 +355,12 @@ def near_duplicate_abstracts(spark: SparkSession, data_dir: str, threshold: floa
 
 def category_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train the category classifier, save it with its held-out accuracy, return held-out labels."""
-    predictions, _ = MD.train_category_classifier(_batch(spark, data_dir), model_dir or fresh_dir(spark, "category_model"))
+    predictions, _ = MD.train_category_classifier(_batch(spark, data_dir, "ingest_seq", "Main_Category", "Title_Cleaned", "Abstract_Cleaned"), model_dir or fresh_dir(spark, "category_model"))
     return predictions
 
 
 def topic_clusters(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    mixtures, _ = MD.topic_clusters(_batch(spark, data_dir), k)
+    mixtures, _ = MD.topic_clusters(_batch(spark, data_dir, "ingest_seq", "Title_Cleaned", "Abstract_Cleaned"), k)
     return mixtures
 
 

@@ -182,28 +182,30 @@ FROM silver LEFT JOIN stored_categories c ON c.category_name = silver.Main_Categ
 )
 
 
-def first_row_per_paper(silver: DataFrame, order: tuple[str, ...] = ("ingest_seq",)) -> DataFrame:
-    """Each paper id's silver row with the smallest ``ingest_seq``, as fact columns plus author names.
+def first_row_per_paper(
+    silver: DataFrame, order: tuple[str, ...] = ("ingest_seq",), fields: tuple[str, ...] = ()
+) -> DataFrame:
+    """Each paper id's first silver row by ``order``, as fact columns plus author names.
 
     A struct minimum aggregated map-side, so a title repeated across much of the batch
-    is reduced before the shuffle.
+    is reduced before the shuffle. ``fields`` keeps only some of the result's columns,
+    and then only those are moved.
     """
-    keyed = silver.select(
-        C.paper_id(F.col("Title_Cleaned")).alias("paper_id"),
-        F.struct(
-            *[F.col(c).alias(f"_order{i}") for i, c in enumerate(order)],
-            F.col("Title_Cleaned").alias("title"),
-            F.col("Abstract_Cleaned").alias("abstract"),
-            C.date_key(F.col("Publish_Date_Parsed")).cast("int").alias("publish_date_id"),
-            F.col("Main_Category").alias("category_name"),
-            F.col("Title_Word_Count").alias("title_word_count"),
-            F.col("Abstract_Word_Count").alias("abstract_word_count"),
-            F.col("Author_Count").alias("author_count"),
-            C.trimmed_names(F.col("Authors_Array")).alias("names"),
-        ).alias("row"),
+    of_row = {
+        "title": F.col("Title_Cleaned"),
+        "abstract": F.col("Abstract_Cleaned"),
+        "publish_date_id": C.date_key(F.col("Publish_Date_Parsed")).cast("int"),
+        "category_name": F.col("Main_Category"),
+        "title_word_count": F.col("Title_Word_Count"),
+        "abstract_word_count": F.col("Abstract_Word_Count"),
+        "author_count": F.col("Author_Count"),
+        "names": C.trimmed_names(F.col("Authors_Array")),
+    }
+    fields = fields or tuple(of_row)
+    row = F.struct(
+        *[F.col(c).alias(f"_order{i}") for i, c in enumerate(order)], *[of_row[f].alias(f) for f in fields]
     )
-    fields = ["title", "abstract", "publish_date_id", "category_name", "title_word_count", "abstract_word_count",
-              "author_count", "names"]
+    keyed = silver.select(C.paper_id(F.col("Title_Cleaned")).alias("paper_id"), row.alias("row"))
     return keyed.groupBy("paper_id").agg(F.min("row").alias("row")).select(
         "paper_id", *[F.col(f"row.{f}").alias(f) for f in fields]
     )
@@ -216,7 +218,7 @@ def author_ids_by_name(authors: DataFrame) -> DataFrame:
 
 def paper_author_bridge(silver: DataFrame, authors: DataFrame) -> DataFrame:
     """Distinct (paper_id, author_id) for the names on each paper's first row, matched exactly."""
-    names = first_row_per_paper(silver).select("paper_id", F.explode("names").alias("author_name"))
+    names = first_row_per_paper(silver, fields=("names",)).select("paper_id", F.explode("names").alias("author_name"))
     return names.join(author_ids_by_name(authors), "author_name").select("paper_id", "author_id").distinct()
 
 

@@ -86,12 +86,26 @@ def bronze_to_silver(bronze: DataFrame) -> DataFrame:
     return silver_rows(distinct_rows(bronze)).select(*schemas.SILVER_COLUMNS)
 
 
-def silver_batch(bronze: DataFrame, keep_landing: bool = False) -> DataFrame:
-    """Silver rows of a batch after first-title deduplication, the input of most reports."""
-    df = silver_rows(dedup_first_title(bronze))
-    if keep_landing:
-        return df
-    return df.select(*schemas.SILVER_COLUMNS)
+def silver_batch(bronze: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Silver rows of a batch after first-title deduplication, the input of most reports.
+
+    Callers that need only some silver columns name them. Those are computed before the
+    rows are shuffled by title, so that a report on author counts moves one number for
+    each row and leaves abstracts and author lists where they were read.
+    """
+    if not columns:
+        return silver_rows(dedup_first_title(bronze)).select(*schemas.SILVER_COLUMNS)
+    titled = with_silver_columns(bronze.filter(F.col("Title").isNotNull())).withColumn(
+        "valid", F.col("Abstract").isNotNull() & F.col("Publish_Date_Parsed").isNotNull()
+    )
+    carried = [c for c in columns if c not in ("ingest_seq", "Title", "Title_Cleaned")]
+    first = titled.groupBy("Title").agg(F.min(F.struct("ingest_seq", "valid", *carried)).alias("first"))
+    return (
+        first.filter("first.valid")
+        .select("Title", "first.*")
+        .withColumn("Title_Cleaned", C.clean_text(F.col("Title")))
+        .select(*columns)
+    )
 
 
 def rejection_reason() -> F.Column:

@@ -32,6 +32,14 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name, job, sql):
     assert_same_rows(job(spark, odd_dir), duck_odd, sql)
 
 
+def test_reports_on_counts_shuffle_no_abstracts(spark, sf_dir):
+    report = jobs.collaboration_by_category(spark, sf_dir)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    aggregates = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert len(aggregates) == 2
+    assert not any("Abstract" in line or "Authors#" in line for line in aggregates)
+
+
 def test_collaboration_index_is_sorted_by_year(spark, sf_dir):
     years = [r.Publish_Year for r in jobs.collaboration_index(spark, sf_dir).collect()]
     assert years == sorted(years)
