@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -227,48 +228,71 @@ def refresh_warehouse(stream: DataFrame, warehouse, checkpoint: str) -> None:
 def ingest_feed_pages(stream: DataFrame, out_dir: str, checkpoint: str, target: int = 2000) -> None:
     """Turn landed feed pages into bronze rows per run, exactly as a batch run over all pages would.
 
-    Each micro-batch parses only its new pages and appends them to a parsed-page table.
-    Admission, empty-page ends and first-title choice depend on the whole run, so the
-    runs touched by the batch are then re-derived from all their parsed pages and their
-    bronze and quarantine partitions replaced. The result does not depend on arrival
-    order or batch boundaries, and a repeated delivery of a page changes nothing.
+    Each micro-batch parses only its new pages and adds them to a parsed-page table kept by
+    run. Admission, empty-page ends and first-title choice depend on the whole run, so the
+    runs that the batch touches are derived again from all their parsed pages. The new
+    version of a run stands beside the older ones under the number of its batch, and readers
+    take the newest (see ``newest_runs``). So a run that loses its rows to a late empty page
+    is empty afterwards, the result does not depend on arrival order or batch boundaries, and
+    a repeated delivery of a page changes nothing.
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+
+        def write(name: str, rows: DataFrame, *partitions: str) -> None:
+            rows.write.mode("overwrite").partitionBy(*partitions).parquet(f"{out_dir}/{name}/_batch_id={batch_id}")
+
         parsed = feeds.parse_pages(batch)
-        parsed.write.mode("overwrite").parquet(f"{out_dir}/parsed/_batch_id={batch_id}")
-        runs = [r.run_id for r in batch.select("run_id").distinct().collect()]
-        if not runs:
-            return
-        pages = spark.read.parquet(f"{out_dir}/parsed/_batch_id=*").drop("_batch_id").filter(F.col("run_id").isin(runs))
+        write("parsed", parsed, "run_id")
+        write("touched", batch.select("run_id").distinct())
+        touched = _batches(spark, out_dir, "touched", "run_id bigint").filter(F.col("_batch_id") == batch_id)
+        # Parsed pages lie in one folder for each run, and this join reads only the touched ones.
+        pages = spark.read.schema(parsed.schema).parquet(f"{out_dir}/parsed").join(touched, "run_id", "left_semi")
         # Status and entries feed three writes; keep them (spilling to disk) for this batch only.
         status = feeds.page_status(pages.dropDuplicates(["fetch_id"]), target).persist()
         entries = feeds.used_entries_of(status).persist()
         try:
-            bronze = feeds.first_title_per_run(feeds.bronze_from_entries(entries))
-            replace_runs = {"partitionOverwriteMode": "dynamic"}
-            bronze.write.mode("overwrite").options(**replace_runs).partitionBy("run_id").parquet(f"{out_dir}/bronze")
-            status.filter(F.col("status").isin("failed", "malformed")).select(
-                "run_id", "fetch_id", "category", "page_start", F.col("status").alias("reason")
-            ).write.mode("overwrite").options(**replace_runs).partitionBy("run_id").parquet(f"{out_dir}/quarantine_pages")
-            feeds.rejected_entries(entries).join(entries.select("fetch_id", "run_id").distinct(), "fetch_id").write.mode(
-                "overwrite"
-            ).options(**replace_runs).partitionBy("run_id").parquet(f"{out_dir}/quarantine_entries")
+            write("bronze", feeds.first_title_per_run(feeds.bronze_from_entries(entries)))
+            write("quarantine_pages", feeds.rejected_pages(status))
+            rejected = entries.filter(F.col("problem").isNotNull())
+            write("quarantine_entries", rejected.select("run_id", "fetch_id", "entry_pos", F.col("problem").alias("reason")))
         finally:
             entries.unpersist()
             status.unpersist()
+        # Written last: an interrupted batch leaves the earlier version of its runs in force.
+        write("runs", touched.select("run_id"))
 
     _run(stream.sparkSession, stream.writeStream.foreachBatch(ingest), checkpoint)
 
 
-def ingested_bronze(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Bronze rows produced so far by ``ingest_feed_pages``."""
+def _batches(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
+    return spark.read.schema(f"{schema}, _batch_id bigint").parquet(f"{out_dir}/{name}")
+
+
+def newest_runs(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
+    """An output of ``ingest_feed_pages`` (``bronze``, ``quarantine_pages`` or ``quarantine_entries``).
+
+    Each run's rows are those of the last batch that touched it; before the first batch there are none.
+    """
     try:
-        rows = spark.read.parquet(f"{out_dir}/bronze")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], "run_id bigint")
+        runs = _batches(spark, out_dir, "runs", "run_id bigint")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
         raise
-    # The type inferred from folder names depends on the values.
-    return rows.withColumn("run_id", F.col("run_id").cast("bigint")).select(*feeds.BRONZE_FEED_COLUMNS)
+    newest = runs.groupBy("run_id").agg(F.max("_batch_id").alias("_batch_id"))
+    return _batches(spark, out_dir, name, schema).join(newest, ["run_id", "_batch_id"], "left_semi").drop("_batch_id")
+
+
+INGESTED_BRONZE = (
+    "run_id bigint, request_seq int, entry_pos int, Title string, Abstract string, Published_Date string, "
+    "Authors string, Category string, PDF_Link string"
+)
+QUARANTINED_PAGES = "run_id bigint, fetch_id bigint, category string, page_start int, reason string"
+QUARANTINED_ENTRIES = "run_id bigint, fetch_id bigint, entry_pos int, reason string"
+
+
+def ingested_bronze(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Bronze rows produced so far by ``ingest_feed_pages``."""
+    return newest_runs(spark, out_dir, "bronze", INGESTED_BRONZE)
