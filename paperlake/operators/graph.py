@@ -6,8 +6,8 @@ starts from distinct (paper_id, author_id) bridge rows.
 Scale notes:
 
 - Edges are the only operator that materialises author pairs; the network is
-  defined by every pair with its weight. The pairing self-join is keyed on
-  ``paper_id``; adaptive execution splits a paper with a huge author list across tasks.
+  defined by every pair with its weight. A paper with a huge author list is paired
+  block by block, so its pairs are spread over many tasks.
 - Degrees, triangles and PageRank fold authors with identical paper sets into one
   weighted node and work over that class graph, so the many authors of a large
   collaboration who appear nowhere else cost one node.
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from paperlake.operators.pairing import pairs_within
 from paperlake.sources.tables import shared_dir
 
 CHECKPOINT_EVERY = 5
@@ -38,12 +39,9 @@ def bridge_rows(bridge: DataFrame) -> DataFrame:
 
 def coauthor_edges(bridge: DataFrame) -> DataFrame:
     """Every unordered author pair (author_a < author_b) with the number of papers they share."""
-    rows = bridge_rows(bridge)
-    a = rows.alias("a")
-    b = rows.alias("b")
     return (
-        a.join(b, (F.col("a.paper_id") == F.col("b.paper_id")) & (F.col("a.author_id") < F.col("b.author_id")))
-        .groupBy(F.col("a.author_id").alias("author_a"), F.col("b.author_id").alias("author_b"))
+        pairs_within(bridge_rows(bridge), ["paper_id"], "author_id")
+        .groupBy(F.col("first").alias("author_a"), F.col("second").alias("author_b"))
         .agg(F.count(F.lit(1)).alias("shared_papers"))
     )
 
@@ -55,17 +53,6 @@ FROM b x JOIN b y ON x.paper_id = y.paper_id AND x.author_id < y.author_id GROUP
 """
 
 
-def both_directions(edges: DataFrame) -> DataFrame:
-    """Edges as directed (src, dst, weight) rows, one per direction."""
-    return edges.select(
-        F.col("author_a").alias("src"), F.col("author_b").alias("dst"), F.col("shared_papers").alias("weight")
-    ).unionByName(
-        edges.select(
-            F.col("author_b").alias("src"), F.col("author_a").alias("dst"), F.col("shared_papers").alias("weight")
-        )
-    )
-
-
 def coauthor_degree(bridge: DataFrame) -> DataFrame:
     """Per author: distinct co-authors, summed shared papers over them, and papers.
 
@@ -183,11 +170,9 @@ def class_graph(rows: DataFrame, signature: list[F.Column] | None = None):
     members = twin_classes(rows, signature)
     sizes = members.groupBy("class_id").agg(F.count(F.lit(1)).alias("m"))
     class_papers = rows.join(members, "author_id").select("class_id", "paper_id").distinct()
-    x = class_papers.alias("x")
-    y = class_papers.alias("y")
     class_edges = (
-        x.join(y, (F.col("x.paper_id") == F.col("y.paper_id")) & (F.col("x.class_id") < F.col("y.class_id")))
-        .groupBy(F.col("x.class_id").alias("lo"), F.col("y.class_id").alias("hi"))
+        pairs_within(class_papers, ["paper_id"], "class_id")
+        .groupBy(F.col("first").alias("lo"), F.col("second").alias("hi"))
         .agg(F.count(F.lit(1)).alias("shared"))
     )
     neighbour_size = sizes.select(F.col("class_id").alias("nb"), F.col("m").alias("m_nb"))

@@ -18,12 +18,11 @@ from pyspark.sql.functions import pandas_udf
 from paperlake.functions import columns as C
 from paperlake.operators.graph import (
     bipartite_components,
-    both_directions,
     bridge_rows,
     class_graph,
-    coauthor_edges,
     distinct_coauthors,
 )
+from paperlake.operators.pairing import pairs_within
 
 
 def paper_years(facts: DataFrame) -> DataFrame:
@@ -99,13 +98,8 @@ def author_collaboration_timeline(bridge: DataFrame, facts: DataFrame) -> DataFr
     dated = class_papers.join(years, "paper_id")
     per_class_year = dated.groupBy("class_id", "year").agg(F.count(F.lit(1)).alias("papers"))
     first_year = per_class_year.groupBy("class_id").agg(F.min("year").alias("first_year"))
-    x = dated.alias("x")
-    y = dated.alias("y")
-    shared_years = (
-        x.join(y, (F.col("x.paper_id") == F.col("y.paper_id")) & (F.col("x.class_id") != F.col("y.class_id")))
-        .select(F.col("x.class_id").alias("class_id"), F.col("y.class_id").alias("other"), F.col("x.year").alias("year"))
-        .distinct()
-    )
+    linked = pairs_within(dated, ["paper_id", "year"], "class_id").select("first", "second", "year").distinct()
+    shared_years = linked.toDF("class_id", "other", "year").unionByName(linked.toDF("other", "class_id", "year"))
     first_shared = shared_years.groupBy("class_id", "other").agg(F.min("year").alias("first_shared"))
     other_size = stats.select(F.col("class_id").alias("other"), F.col("m").alias("m_other"))
     across = (
@@ -249,9 +243,35 @@ FROM c ORDER BY rank LIMIT 20
 
 
 def top_coauthor_pairs(bridge: DataFrame, authors: DataFrame, k: int = 50) -> DataFrame:
-    """The k author pairs with most shared papers, with stored names (NULL when not stored)."""
+    """The k author pairs with most shared papers, with stored names (NULL when not stored).
+
+    Ranked over twin classes (authors with the same papers, see ``class_graph``). All pairs
+    between two classes share equally many papers, so a pair among the first k belongs to
+    one of the k class pairs that come first by their smallest author pair, and is formed
+    by the k + 1 smallest members of its classes. Only those are turned back into authors.
+    """
     order = [F.col("shared_papers").desc(), F.col("author_a").asc(), F.col("author_b").asc()]
-    top = coauthor_edges(bridge).orderBy(*order).limit(k)
+    members, _, class_edges, class_papers = class_graph(bridge_rows(bridge))
+    place = F.row_number().over(Window.partitionBy("class_id").orderBy("author_id"))
+    smallest = members.withColumn("place", place).filter(F.col("place") <= k + 1)
+    across = class_edges.select("lo", "hi", F.col("shared").alias("shared_papers"), "lo", "hi")
+    within = (
+        class_papers.groupBy("class_id")
+        .agg(F.count(F.lit(1)).alias("shared_papers"))
+        .join(smallest.filter("place = 2"), "class_id")
+        .select("class_id", "class_id", "shared_papers", "class_id", "author_id")
+    )
+    columns = ["class_a", "class_b", "shared_papers", "author_a", "author_b"]
+    classes = across.toDF(*columns).unionByName(within.toDF(*columns)).orderBy(*order).limit(k)
+    top = (
+        classes.select("class_a", "class_b", "shared_papers")
+        .join(smallest.select(F.col("class_id").alias("class_a"), F.col("author_id").alias("a")), "class_a")
+        .join(smallest.select(F.col("class_id").alias("class_b"), F.col("author_id").alias("b")), "class_b")
+        .filter((F.col("class_a") != F.col("class_b")) | (F.col("a") < F.col("b")))
+        .select(F.least("a", "b").alias("author_a"), F.greatest("a", "b").alias("author_b"), "shared_papers")
+        .orderBy(*order)
+        .limit(k)
+    )
     names_a = authors.select(F.col("author_id").alias("author_a"), F.col("author_name").alias("name_a"))
     names_b = authors.select(F.col("author_id").alias("author_b"), F.col("author_name").alias("name_b"))
     return (
@@ -307,19 +327,25 @@ def author_disambiguation(authors: DataFrame, bridge: DataFrame, facts: DataFram
     Merge: ids whose names fold to the same text (case, accents, spacing) are one person
     when they share a co-author, directly or through a chain of such ids. Split: an id
     whose papers fall into several groups with no co-author in common, and whose groups
-    publish in different categories, probably covers several people.
+    publish mainly in different categories (most papers; ties to the smaller id), probably
+    covers several people.
 
-    Both tests are connected components over bipartite memberships (name-and-co-author
-    keys for merging, author-and-co-author keys for splitting), so no group of ids or
-    papers is ever paired up exhaustively.
+    Both tests are connected components over bipartite memberships: name-and-co-author
+    keys for merging, which only authors with a shared name get, and author-and-co-author
+    keys for splitting, one for each author and co-author of a paper.
     """
     rows = bridge_rows(bridge)
     named = authors.select("author_id", "author_name", folded_name(F.col("author_name")).alias("folded_name"))
-    links = both_directions(coauthor_edges(rows)).select(F.col("src").alias("author_id"), F.col("dst").alias("coauthor"))
-
     shared_name = named.groupBy("folded_name").agg(F.count(F.lit(1)).alias("ids")).filter("ids >= 2")
     candidates = named.join(shared_name.select("folded_name"), "folded_name")
-    merge_keys = candidates.join(links, "author_id").select(
+    links = (
+        candidates.join(rows, "author_id")
+        .join(rows.select("paper_id", F.col("author_id").alias("coauthor")), "paper_id")
+        .filter(F.col("author_id") != F.col("coauthor"))
+        .select("author_id", "folded_name", "coauthor")
+        .distinct()
+    )
+    merge_keys = links.select(
         F.concat_ws("|", "folded_name", F.col("coauthor").cast("string")).alias("group"),
         F.col("author_id").alias("member"),
     )
@@ -344,7 +370,7 @@ def author_disambiguation(authors: DataFrame, bridge: DataFrame, facts: DataFram
         .join(clusters, "member")
         .join(paper_cats, "paper_id", "left")
         .groupBy("author_id", "component")
-        .agg(F.min("category_id").alias("main_category"))
+        .agg(F.mode("category_id", True).alias("main_category"))
     )
     splits = cluster_cats.groupBy("author_id").agg(
         F.count(F.lit(1)).alias("paper_clusters"),

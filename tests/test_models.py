@@ -25,9 +25,9 @@ def test_topic_mixtures_are_distributions(spark, sf_dir):
     assert sum(r.topic_mixture is not None for r in mixtures) > 0.9 * len(mixtures)
     for r in mixtures:
         if r.topic_mixture is None:
-            assert r.top_topic is None
+            assert r.top_topic is None and r.topic_terms is None
             continue
-        assert len(r.topic_mixture) == 5
+        assert len(r.topic_mixture) == 5 and len(r.topic_terms) == 8
         assert sum(r.topic_mixture) == pytest.approx(1.0, abs=1e-6)
         assert r.topic_mixture[r.top_topic] == max(r.topic_mixture)
 
