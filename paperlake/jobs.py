@@ -9,9 +9,9 @@ write to a fresh folder under the session's shared checkpoint folder unless give
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paperlake import schemas
-
 from paperlake.operators import dimensions as D
 from paperlake.operators import graph as G
 from paperlake.operators import sketches as K
@@ -46,8 +46,11 @@ def dedup_first_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.dedup_first_title(_raw(spark, data_dir))
 
 
-def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.bronze_to_silver(_raw(spark, data_dir))
+def bronze_to_silver(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Silver rows; the rows dropped are written to a quarantine folder with the rule they fail."""
+    bronze = _raw(spark, data_dir)
+    S.bronze_rejects(bronze).write.mode("overwrite").parquet(quarantine_dir or fresh_dir(spark, "bronze-quarantine"))
+    return S.bronze_to_silver(bronze)
 
 
 def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,16 +248,28 @@ def author_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 # Star schema
 
 
-def new_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.new_categories(_batch(spark, data_dir, "Main_Category"), _wh(spark, data_dir, "stored_categories"))
+def stored_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> ParquetWarehouse:
+    """The stored tables of ``data_dir``, read in place, with what jobs have added under ``root``."""
+    stored = {name: _wh(spark, data_dir, name) for name in WAREHOUSE_TABLES}
+    return ParquetWarehouse(spark, root or fresh_dir(spark, "warehouse"), stored)
+
 
+def new_categories(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Append the batch's new categories to the warehouse; return them."""
+    warehouse = stored_warehouse(spark, data_dir, warehouse_dir)
+    return L.append_new_members(_batch(spark, data_dir, "Main_Category"), warehouse, "stored_categories")
 
-def new_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.new_authors(_batch(spark, data_dir, "Authors_Array"), _wh(spark, data_dir, "stored_authors"))
 
+def new_authors(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Append the batch's new author names to the warehouse; return them."""
+    warehouse = stored_warehouse(spark, data_dir, warehouse_dir)
+    return L.append_new_members(_batch(spark, data_dir, "Authors_Array"), warehouse, "stored_authors")
 
-def new_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.new_dates(_batch(spark, data_dir, "Publish_Date_Parsed"), _wh(spark, data_dir, "stored_dates"))
+
+def new_dates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Append the batch's new publication dates to the warehouse; return them."""
+    warehouse = stored_warehouse(spark, data_dir, warehouse_dir)
+    return L.append_new_members(_batch(spark, data_dir, "Publish_Date_Parsed"), warehouse, "stored_dates")
 
 
 def category_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,24 +284,22 @@ def paper_author_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.paper_author_bridge(_batch(spark, data_dir, "ingest_seq", "Title_Cleaned", "Authors_Array"), _wh(spark, data_dir, "stored_authors"))
 
 
-def seeded_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> ParquetWarehouse:
-    """A Parquet warehouse under ``root``; a new one starts with the stored tables of ``data_dir``."""
-    warehouse = ParquetWarehouse(spark, root or fresh_dir(spark, "warehouse"))
-    warehouse.seed({name: _wh(spark, data_dir, name) for name in WAREHOUSE_TABLES})
-    return warehouse
-
-
 def star_schema_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the landed batch into a copy of the stored warehouse; return the appended facts."""
-    warehouse = seeded_warehouse(spark, data_dir, warehouse_dir)
+    """Load the landed batch into the warehouse; return the appended facts.
+
+    New rows are written under ``warehouse_dir``; the stored tables of ``data_dir`` stay as they are.
+    """
+    warehouse = stored_warehouse(spark, data_dir, warehouse_dir)
     return L.load_star_schema(_batch(spark, data_dir), warehouse)
 
 
 # Feed ingestion
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_pages")
+def _pages(spark: SparkSession, data_dir: str, categories: list[str] | None = None) -> DataFrame:
+    """Landed feed pages, of the named categories only if some are named."""
+    pages = read_table(spark, data_dir, "feed_pages")
+    return pages if categories is None else pages.filter(F.col("category").isin(categories))
 
 
 def atom_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,17 +314,23 @@ def rejected_feed_entries(spark: SparkSession, data_dir: str, policy: str = "ent
     return feeds.rejected_entries(feeds.used_entries(_pages(spark, data_dir)), policy)
 
 
-def feed_page_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FR.feed_page_health(_pages(spark, data_dir))
+def feed_page_health(spark: SparkSession, data_dir: str, target: int = 2000) -> DataFrame:
+    return FR.feed_page_health(_pages(spark, data_dir), target)
 
 
-def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FR.ingest_summary(_pages(spark, data_dir))
+def ingest_summary(spark: SparkSession, data_dir: str, target: int = 2000) -> DataFrame:
+    return FR.ingest_summary(_pages(spark, data_dir), target)
 
 
-def feed_to_bronze(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def feed_to_bronze(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    target: int = 2000,
+    categories: list[str] | None = None,
+) -> DataFrame:
     """Write bronze CSV per run, quarantine and counts; return the bronze rows."""
-    return FR.harvest_to_bronze(_pages(spark, data_dir), out_dir or fresh_dir(spark, "harvest"))
+    return FR.harvest_to_bronze(_pages(spark, data_dir, categories), out_dir or fresh_dir(spark, "harvest"), target)
 
 
 # Sketches, archive, round trip and term trends
@@ -376,8 +395,14 @@ def author_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weekly_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the harvests of the landed feed pages end to end against a copy of the stored warehouse."""
+def weekly_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    target: int = 2000,
+    categories: list[str] | None = None,
+) -> DataFrame:
+    """Run the harvests of the landed feed pages end to end, on top of the stored warehouse."""
     root = out_dir or fresh_dir(spark, "weekly_refresh")
-    warehouse = seeded_warehouse(spark, data_dir, f"{root}/warehouse")
-    return RF.weekly_refresh(_pages(spark, data_dir), warehouse, root)
+    warehouse = stored_warehouse(spark, data_dir, f"{root}/warehouse")
+    return RF.weekly_refresh(_pages(spark, data_dir, categories), warehouse, root, target)

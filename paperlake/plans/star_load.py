@@ -26,6 +26,20 @@ def _frozen(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+NEW_MEMBERS = {
+    "stored_categories": D.new_categories,
+    "stored_authors": D.new_authors,
+    "stored_dates": D.new_dates,
+}
+
+
+def append_new_members(silver: DataFrame, warehouse, table: str) -> DataFrame:
+    """Append the members that a batch adds to a dimension, and return them."""
+    rows = _frozen(NEW_MEMBERS[table](silver, warehouse.read(table)))
+    warehouse.append(table, rows)
+    return rows
+
+
 def load_star_schema(
     silver: DataFrame, warehouse, stop_after_dimensions: bool = False, order: tuple[str, ...] = ("ingest_seq",)
 ) -> DataFrame:
@@ -40,12 +54,8 @@ def load_star_schema(
     read it, and the cleaning and dedup behind it should run once, not once per table.
     """
     silver = _frozen(silver)
-    categories = _frozen(D.new_categories(silver, warehouse.read("stored_categories")))
-    warehouse.append("stored_categories", categories)
-    authors = _frozen(D.new_authors(silver, warehouse.read("stored_authors")))
-    warehouse.append("stored_authors", authors)
-    dates = _frozen(D.new_dates(silver, warehouse.read("stored_dates")))
-    warehouse.append("stored_dates", dates)
+    for table in NEW_MEMBERS:
+        append_new_members(silver, warehouse, table)
     if stop_after_dimensions:
         return silver.sparkSession.createDataFrame([], schemas.STORED_PAPERS)
 

@@ -26,11 +26,16 @@ def _missing_path(err: AnalysisException) -> bool:
 
 
 class ParquetWarehouse:
-    """Each table is a folder of Parquet files under ``root``; appends add files."""
+    """Each table is a folder of Parquet files under ``root``; appends add files.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``stored`` holds tables that were there before, such as an export of another warehouse.
+    They are read where they lie, together with what has been appended under ``root``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, stored: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.stored = dict(stored or {})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -38,11 +43,14 @@ class ParquetWarehouse:
     def read(self, name: str) -> DataFrame:
         schema = WAREHOUSE_TABLES[name]
         try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
+            added = self.spark.read.schema(schema).parquet(self.path(name))
         except AnalysisException as err:
-            if _missing_path(err):
-                return self.spark.createDataFrame([], schema)
-            raise
+            if not _missing_path(err):
+                raise
+            added = None
+        if name not in self.stored:
+            return self.spark.createDataFrame([], schema) if added is None else added
+        return self.stored[name] if added is None else self.stored[name].unionByName(added)
 
     def append(self, name: str, rows: DataFrame) -> None:
         schema = WAREHOUSE_TABLES[name]
@@ -50,25 +58,6 @@ class ParquetWarehouse:
             "append"
         ).parquet(self.path(name))
 
-    def seed(self, tables: dict[str, DataFrame]) -> None:
-        """Start the warehouse from existing tables (for example an export of another warehouse).
-
-        Tables that the warehouse already has stay as they are, so a repeated load does not
-        add the same rows again.
-        """
-        for name, df in tables.items():
-            if not self.has(name):
-                self.append(name, df)
-
-    def has(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name))
-        except AnalysisException as err:
-            if _missing_path(err):
-                return False
-            raise
-        return True
-
 
 class JdbcWarehouse:
     """Tables in a JDBC database; Spark creates a missing table on first append.

@@ -71,3 +71,11 @@ def test_cross_listing_trend_by_hand(spark):
         ("cs.AI", "cs.LG", 2019): (2, pytest.approx(2 / 3)),
         ("cs.CV", "cs.LG", 2021): (1, pytest.approx(1.0)),
     }
+
+
+def test_rows_dropped_from_silver_are_quarantined(spark, odd_dir, tmp_path):
+    silver = jobs.bronze_to_silver(spark, odd_dir, str(tmp_path / "dropped"))
+    dropped = spark.read.parquet(str(tmp_path / "dropped"))
+    assert dropped.filter("reason IS NULL").isEmpty() and not dropped.isEmpty()
+    landed = jobs._raw(spark, odd_dir).select("ingest_seq").distinct()
+    assert silver.count() + dropped.count() == landed.count()

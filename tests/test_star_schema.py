@@ -119,3 +119,12 @@ def test_repeated_load_changes_nothing(spark, odd_dir):
         jobs.star_schema_load(spark, odd_dir, root).count()
         sizes.append({name: spark.read.parquet(f"{root}/{name}").count() for name in WAREHOUSE_TABLES})
     assert sizes[0] == sizes[1]
+
+
+def test_new_members_are_appended_once_beside_stored_ones(spark):
+    stored = spark.createDataFrame([(7, "cs.AI")], schemas.STORED_CATEGORIES)
+    wh = ParquetWarehouse(spark, fresh_dir(spark, "new-members"), {"stored_categories": stored})
+    silver = silver_batch(bronze(spark, {1, 2, 3, 4}), ("Main_Category",))
+    added = [sorted(tuple(r) for r in L.append_new_members(silver, wh, "stored_categories").collect()) for _ in range(2)]
+    assert added == [[(8, "cs.CL"), (9, "cs.CV")], []]
+    assert sorted(tuple(r) for r in wh.read("stored_categories").collect()) == [(7, "cs.AI"), *added[0]]
