@@ -2,8 +2,9 @@
 
 Three kinds have a fixed shape: assignments to secret-like names, access key ids and long
 hexadecimal strings. Any other long run of code characters is a candidate. Its encoding
-is inferred (hexadecimal, base32 or base64) and three tests ask whether its symbols could
-be uniform random draws from that alphabet:
+is inferred (hexadecimal, also in groups joined by hyphens, base32 or base36 in either case,
+or base64) and three tests ask whether its symbols could be uniform random draws from that
+alphabet:
 
 - chi-squared over three groups of symbols (few enough for short strings);
 - runs: how often the symbols cross the middle of the alphabet;
@@ -33,10 +34,13 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 LEAST_CHARS = {"assign": 8, "access": 16, "hex": 32}
 
 SPAN = "struct<start:int,kind:int,end:int,found:string>"
+#: Letters by how common they are, so that words in a single case stand out from random draws.
+LETTERS = "etaoinshrdlucmfwypvbgkqjxz"
 #: Alphabets in symbol order, and the sizes of three groups of neighbouring symbols.
 ALPHABETS = {
     "hex": ("0123456789abcdef", (5, 5, 6)),
-    "base32": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", (13, 13, 6)),
+    "base32": (LETTERS + "234567", (12, 14, 6)),
+    "base36": (LETTERS + "0123456789", (12, 14, 10)),
     "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", (26, 26, 12)),
 }
 #: Length classes double in width: 20-39, 40-79, ... characters; the last is open.
@@ -121,11 +125,18 @@ def _randomness(token: Column, encoding: str) -> Column:
 
 
 def randomness(found: Column) -> Column:
-    """p-value of ``found`` as random symbols of the narrowest alphabet that it fits."""
+    """p-value of ``found`` as random symbols of the narrowest alphabet that it fits.
+
+    Lower-case words, and dates and numbers joined by hyphens, fit the narrow alphabets by
+    their shape alone, so these are tried there only if they hold both letters and digits.
+    """
     plain = F.translate(found, "-_", "+/")
+    mixed = found.rlike("[0-9]") & found.rlike("[A-Za-z]")
+    grouped = found.rlike("^([0-9a-f]{2,}(-[0-9a-f]{2,})+|[0-9A-F]{2,}(-[0-9A-F]{2,})+)$")
     return (
-        F.when(found.rlike("^([0-9a-f]+|[0-9A-F]+)$"), _randomness(F.lower(found), "hex"))
-        .when(found.rlike("^[A-Z2-7]+$"), _randomness(found, "base32"))
+        F.when(found.rlike("^([0-9a-f]+|[0-9A-F]+)$") | (mixed & grouped), _randomness(F.lower(F.translate(found, "-", "")), "hex"))
+        .when(found.rlike("^[A-Z2-7]+$") | (mixed & found.rlike("^[a-z2-7]+$")), _randomness(F.lower(found), "base32"))
+        .when(mixed & found.rlike("^([a-z0-9]+|[A-Z0-9]+)$"), _randomness(F.lower(found), "base36"))
         .otherwise(_randomness(plain, "base64"))
     )
 
