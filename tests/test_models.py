@@ -32,6 +32,17 @@ def test_topic_mixtures_are_distributions(spark, sf_dir):
         assert r.topic_mixture[r.top_topic] == max(r.topic_mixture)
 
 
+def test_words_outside_the_vocabulary_count_for_topics(spark):
+    abstracts = ["the star the star"] * 6 + ["quark gluon gluon", "gluon", "...", "the star boson"]
+    silver = spark.createDataFrame(
+        [(i, f"title {i}", a) for i, a in enumerate(abstracts)], "ingest_seq int, Title_Cleaned string, Abstract_Cleaned string"
+    )
+    mixtures, topics = MD.topic_clusters(silver, k=2, vocab_size=2, shared_terms=1)
+    assert sum(r.topic_mixture is None for r in mixtures.collect()) == 1
+    # The three rare words share one term, named by the most frequent of them.
+    assert all(sorted(r.terms) == ["gluon", "star", "the"] for r in topics.collect())
+
+
 def test_forecast_covers_horizon_for_every_category(spark, sf_dir, duck):
     got = jobs.paper_volume_forecast(spark, sf_dir, horizon=12).collect()
     cats = {r[0] for r in duck.sql(
