@@ -137,11 +137,13 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit on the texts of ``docs`` that ``labels`` (same id column, ``toxic`` 0 or 1) names.
 
     A sample of ``how.max_texts`` labelled ids, chosen by hash, is joined with its texts
-    and fitted in one task. NULL labels and ids are skipped, NULL texts count as empty.
+    and fitted in one task. Of an id with several texts the least one is taken, so that task
+    never holds more than ``how.max_texts``. NULL labels and ids are skipped, NULL texts count as empty.
     """
     ids = labels.filter(F.col("toxic").isin(0, 1)).select(F.col(id_col).alias("id"), "toxic").dropna().dropDuplicates(["id"])
     chosen = ids.orderBy(F.xxhash64("id"), "id").limit(how.max_texts)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(chosen, "id")
+    texts = texts.groupBy("id", "toxic").agg(F.min("text").alias("text"))
 
     def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"id": [], "text": [], "toxic": []}), *batches]).sort_values(["id", "text"])
