@@ -12,6 +12,7 @@ from paperlake.llm import secret_scan, url_trust
 from paperlake.llm.chat_format import ChatTemplate, format_conversations, read_back
 from paperlake.llm.curve_shards import write_shards
 from paperlake.llm.digest_index import DigestIndex
+from paperlake.llm.id_files import read_ids, write_ids
 from paperlake.llm.packing import pack_documents
 from paperlake.llm.piece_codec import encode_texts
 from paperlake.llm.simhash import near_duplicates
@@ -23,6 +24,8 @@ from paperlake.sources.tables import fresh_dir, read_table
 SHINGLE_WORDS, MAX_BITS = 4, 4
 #: Tokens in a training sequence.
 SEQUENCE_TOKENS = 2048
+#: The id that follows each document in files of token ids.
+DOCUMENT_END = 1
 SHARDS = 8
 #: Texts with this score or a higher one are called toxic.
 TOXIC_SCORE = 0.7
@@ -125,6 +128,16 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     )
 
 
+def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the ids of the tokenised ``documents`` to packed files, and describe each document read back."""
+    path = fresh_dir(spark, "token-ids")
+    tokenizer = _tokenizer_file(tokenizer_dir, "word_bpe_49k.json").decode()
+    write_ids(read_table(spark, data_dir, "documents"), path, tokenizer, DOCUMENT_END)
+    return read_ids(spark, path).select(
+        F.col("id").alias("doc_id"), "start", F.col("length").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations with the default template and describe what is read back from the result."""
     template = ChatTemplate()
