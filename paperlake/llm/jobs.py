@@ -16,6 +16,7 @@ from paperlake.llm.id_files import read_ids, write_ids
 from paperlake.llm.packing import pack_documents
 from paperlake.llm.piece_codec import encode_texts
 from paperlake.llm.simhash import near_duplicates
+from paperlake.llm.source_audit import source_divergence
 from paperlake.llm.toxicity import toxicity, train
 from paperlake.llm.vector_search import nearest_vectors
 from paperlake.sources.tables import fresh_dir, read_table
@@ -138,6 +139,11 @@ def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of the ``documents`` differ from each other, and by which terms."""
+    return source_divergence(read_table(spark, data_dir, "documents"), min_documents=30, top_terms=50)
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations with the default template and describe what is read back from the result."""
     template = ChatTemplate()
