@@ -15,6 +15,7 @@ from paperlake.llm.digest_index import DigestIndex
 from paperlake.llm.id_files import read_ids, write_ids
 from paperlake.llm.packing import pack_documents
 from paperlake.llm.piece_codec import encode_texts
+from paperlake.llm.prefix_trie import conversation_turns, prefix_trie
 from paperlake.llm.simhash import near_duplicates
 from paperlake.llm.source_audit import source_divergence
 from paperlake.llm.toxicity import toxicity, train
@@ -144,6 +145,11 @@ def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_divergence(read_table(spark, data_dir, "documents"), min_documents=30, top_terms=50)
 
 
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of the ``conversations``, and what storing it once would save."""
+    return prefix_trie(conversation_turns(read_table(spark, data_dir, "conversations")))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations with the default template and describe what is read back from the result."""
     template = ChatTemplate()
