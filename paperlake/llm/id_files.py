@@ -14,7 +14,6 @@ Files are Parquet. Each row is a chunk of whole documents:
 
 from __future__ import annotations
 
-import os
 from array import array
 from collections.abc import Iterator
 
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from paperlake.llm.packing import BYTE_OF
 from paperlake.llm.worker_cache import Remembered
 
 #: Ids in a word, by selector; each has 60 // count bits. The last selector is the escape for one wide id.
@@ -88,38 +88,35 @@ def unpack_ids(words: np.ndarray, blocks: np.ndarray, start: int, stop: int) ->
 
 
 class TextEncoder:
-    """Encodes whole texts with a tokenizer that never looks across white space.
+    """Encodes whole texts with a lower-casing byte-level tokenizer that never looks across white space.
 
-    Texts are cut at spaces and line ends, and the ids of pieces are remembered, since most
-    pieces of a corpus have been seen before. Long ones are not, so memory stays bounded.
+    Texts are cut at spaces and line ends, and the ids of short pieces are remembered, since
+    most pieces of a corpus have been seen before.
     """
 
-    #: Characters up to which a piece is remembered, and how many of them in each of two generations.
-    SHORT, REMEMBERED = 24, 1 << 19
+    #: The last letter of the Latin blocks whose lower case is one letter and needs no normalising.
+    LAST_PLAIN = "\u024f"
+    #: How the tokenizer writes bytes as characters.
+    SHOWN = {byte: shown for shown, byte in BYTE_OF.items()}
 
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def __init__(self, definition: str, remembered: int = 1 << 19):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > self.REMEMBERED:
-            self.known, self.older = {}, self.known
-        pieces = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*pieces) - self.known.keys()
-        again = new & self.older.keys()
-        self.known.update((piece, self.older[piece]) for piece in again)
-        new = list(new - again)
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(new, found, strict=True))
-        encoded = [b"".join(map(self.known.__getitem__, p)) for p in pieces]
-        for piece in new:
-            if len(piece) > self.SHORT:
-                del self.known[piece]
-        return encoded
+        self.model = self.tokenizer.model
+        self.ids_of = Remembered(self._piece, remembered, longest=24)
+
+    def _piece(self, piece: str) -> bytes:
+        word = piece.lower()
+        if word.isalpha() and max(word) <= self.LAST_PLAIN:  # one word, so only its merges are left to do
+            shown = word if word.isascii() else word.encode().decode("latin-1").translate(self.SHOWN)
+            return array("I", [token.id for token in self.model.tokenize(shown)]).tobytes()
+        if piece[-1:] in (",", ".") and piece[-2:-1].isalpha():  # a mark after a letter is a token of its own
+            return self.ids_of[piece[:-1]] + self.ids_of[piece[-1]]
+        return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        return b"".join(map(self.ids_of.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _encoders = Remembered(TextEncoder, limit=2)
@@ -140,15 +137,13 @@ def _chunks(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) ->
 
     held = 0
     for batch in batches:
-        texts = batch.column("text").to_pylist()
-        for at in range(0, len(texts), 256):
-            for doc_id, ids in zip(batch.column("id")[at : at + 256].to_pylist(), encoder.encode(texts[at : at + 256]), strict=True):
-                doc_ids.append(doc_id)
-                encoded.append(ids + end)
-                held += len(encoded[-1]) // 4
-                if held >= CHUNK_IDS:
-                    yield chunk()
-                    first, held, doc_ids, encoded = first + held, 0, [], []
+        for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
+            doc_ids.append(doc_id)
+            encoded.append(encoder.encode(text.as_py()) + end)
+            held += len(encoded[-1]) // 4
+            if held >= CHUNK_IDS:
+                yield chunk()
+                first, held, doc_ids, encoded = first + held, 0, [], []
     if encoded:
         yield chunk()
 
@@ -209,7 +204,7 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     before = files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"))
     return (
-        chunks.join(before, "file")
+        chunks.join(F.broadcast(before), "file")  # two numbers for each file
         .select("doc_ids", "lengths", "words", "blocks", (F.col("first") + F.col("earlier")).alias("before"))
         .mapInArrow(_documents, "id bigint, start bigint, length bigint, ids binary")
     )

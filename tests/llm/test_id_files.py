@@ -58,11 +58,10 @@ ODD = [
 
 
 def test_encoder_equals_library(definition):
-    encoder = TextEncoder(definition)
-    encoder.REMEMBERED = 20
-    for texts in (ODD, ODD[::-1], ODD[3:] + ["word new"]):
-        for text, ids in zip(texts, encoder.encode(texts), strict=True):
-            assert np.frombuffer(ids, "<u4").tolist() == library_ids(definition, text)
+    encoder = TextEncoder(definition, remembered=20)
+    letters = ["".join(map(chr, range(at, at + 7))) + "," for at in range(0x41, 0x300, 7)]
+    for text in (*ODD, *ODD[::-1], *letters):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library_ids(definition, text)
 
 
 def test_documents_are_read_back_in_order(spark, definition):
