@@ -47,12 +47,15 @@ def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ids = ids.astype(np.uint64)
     n = len(ids)
     at = np.arange(n)
-    left = np.minimum((at // BLOCK_IDS + 1) * BLOCK_IDS, n) - at
+    left = np.minimum((at // BLOCK_IDS + 1) * BLOCK_IDS, n) - at  # ids up to the block's end
     selector = np.full(n, ESCAPE, np.int8)
+    wide = np.zeros(n + 1, np.int32)
     for s in range(ESCAPE - 1, -1, -1):
         count = int(COUNTS[s])
-        wide = np.concatenate([[0], np.cumsum(ids >> np.uint64(60 // count) != 0)])
-        fits = (left >= count) & (wide[np.minimum(at + count, n)] == wide[:-1])
+        np.cumsum(ids >> np.uint64(60 // count) != 0, out=wide[1:])
+        fits = np.flatnonzero((wide[count:] == wide[:-count]) & (left[: max(n - count + 1, 0)] >= count))
+        if not len(fits):
+            break  # nor would more and narrower ids fit
         selector[fits] = s
     starts = np.zeros(n + 1, bool)
     place = at[::BLOCK_IDS]
