@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake import schemas
+from paperlake.operators import communities
 from paperlake.operators import dimensions as D
 from paperlake.operators import graph as G
 from paperlake.operators import sketches as K
@@ -199,6 +200,11 @@ def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.coauthor_components(_wh(spark, data_dir, "stored_paper_authors"))
 
 
+def coauthor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of authors who mostly publish together."""
+    return communities.coauthor_communities(_wh(spark, data_dir, "stored_paper_authors"))
+
+
 def collaboration_distance(spark: SparkSession, data_dir: str, source: int | None = None) -> DataFrame:
     return G.collaboration_distance(_wh(spark, data_dir, "stored_paper_authors"), source)
 
