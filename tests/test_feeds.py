@@ -1,8 +1,9 @@
+import datetime
 from collections import Counter
 
 import pytest
 
-from paperlake import jobs
+from paperlake import jobs, schemas
 from paperlake.sources import feeds
 from tests import feed_rules as ref
 from tests.compare import rows_of_spark
@@ -167,3 +168,24 @@ def test_root_namespace_with_either_quote_and_any_prefix(spark):
     pages = spark.createDataFrame(list(feeds_by_id.items()), "fetch_id bigint, xml string")
     found = {r.fetch_id: r.well_formed for r in feeds.parse_pages(pages).collect()}
     assert found == {1: True, 2: True, 3: False, 4: False}
+
+
+# Made-up pages: Atom under several prefixes, foreign elements without one, and a namespace that changes inside.
+ENTRY = "<{p}entry><{p}title>T</{p}title><{p}summary>S &amp; s</{p}summary><{p}published>P</{p}published></{p}entry>"
+ATOM_NS = "http://www.w3.org/2005/Atom"
+MIXED_PAGES = {
+    f'<feed xmlns="{ATOM_NS}" xmlns:b="{ATOM_NS}">{ENTRY.format(p="b:")}</feed>': 1,
+    f'<a:feed xmlns:a="{ATOM_NS}" xmlns="urn:other">{ENTRY.format(p="")}</a:feed>': 0,
+    f'<a:feed xmlns:a="{ATOM_NS}">{ENTRY.format(p="")}{ENTRY.format(p="a:")}</a:feed>': 1,
+    f'<feed xmlns="{ATOM_NS}">{ENTRY.format(p="")}{ENTRY.format(p="").replace("<entry", "<entry xmlns=\'urn:other\'")}</feed>': 1,
+    f'<feed xmlns="urn:other" xmlns:a="{ATOM_NS}">{ENTRY.format(p="a:")}</feed>': None,
+}
+
+
+def test_namespace_is_resolved_for_each_element(spark):
+    now = datetime.datetime(2024, 1, 1)
+    rows = [(i, 1, "cs.AI", 500 * i, i, now, 200, xml) for i, xml in enumerate(MIXED_PAGES)]
+    pages = spark.createDataFrame(rows, schemas.FEED_PAGES)
+    found = {r.fetch_id: r.entries for r in feeds.feed_page_admission(pages).collect()}
+    assert found == dict(enumerate(MIXED_PAGES.values()))
+    assert {(r.title, r.summary) for r in feeds.atom_entries(pages).collect()} == {("T", "S & s")}
