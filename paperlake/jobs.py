@@ -22,9 +22,11 @@ from paperlake.plans import archive as AR
 from paperlake.plans import author_reports as A
 from paperlake.plans import batch_reports as R
 from paperlake.plans import star_load as L
+from paperlake.plans import warehouse_care as WC
 from paperlake.plans import warehouse_reports as W
 from paperlake.plans import feed_reports as FR
 from paperlake.plans import models as MD
+from paperlake.plans import reconciliation
 from paperlake.plans import refresh as RF
 from paperlake.sources import csv_files, feeds
 from paperlake.sources.tables import fresh_dir, read_table
@@ -239,6 +241,14 @@ def author_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def field_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.field_migration(
+        _wh(spark, data_dir, "stored_paper_authors"),
+        _wh(spark, data_dir, "stored_papers"),
+        _wh(spark, data_dir, "stored_categories"),
+    )
+
+
 def top_active_authors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return A.top_active_authors(_wh(spark, data_dir, "stored_paper_authors"), _wh(spark, data_dir, "stored_authors"), k)
 
@@ -278,6 +288,37 @@ def new_dates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = No
     return L.append_new_members(_batch(spark, data_dir, "Publish_Date_Parsed"), warehouse, "stored_dates")
 
 
+def revise_stored_papers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Bring stored papers up to date with the newest landed rows; return the revised ones."""
+    return WC.revise_stored_papers(_raw(spark, data_dir), stored_warehouse(spark, data_dir, warehouse_dir))
+
+
+def warehouse_repair(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Make the warehouse's keys unique and its references resolve; return the repaired papers."""
+    warehouse = stored_warehouse(spark, data_dir, warehouse_dir)
+    return WC.repair_warehouse(warehouse, quarantine_dir or fresh_dir(spark, "repair-quarantine"))
+
+
+#: The categories that a rebuild takes, in order of preference.
+REBUILT_CATEGORIES = ["cs.AI", "cs.CV", "cs.CL", "cs.LG", "cs.SE"]
+
+
+def warehouse_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    quarantine_dir: str | None = None,
+    categories: list[str] | None = None,
+    target: int = 2000,
+) -> DataFrame:
+    """Build a new warehouse from all landed feed pages; return its papers."""
+    warehouse = ParquetWarehouse(spark, warehouse_dir or fresh_dir(spark, "warehouse"))
+    quarantine = quarantine_dir or fresh_dir(spark, "rebuild-quarantine")
+    return WC.rebuild_warehouse(_pages(spark, data_dir), warehouse, quarantine, categories or REBUILT_CATEGORIES, target)
+
+
 def category_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.category_resolution(_batch(spark, data_dir, "ingest_seq", "Main_Category"), _wh(spark, data_dir, "stored_categories"))
 
@@ -324,6 +365,13 @@ def feed_page_health(spark: SparkSession, data_dir: str, target: int = 2000) ->
     return FR.feed_page_health(_pages(spark, data_dir), target)
 
 
+def layer_reconciliation(spark: SparkSession, data_dir: str, target: int = 2000) -> DataFrame:
+    """Where papers get lost or multiplied between feed pages and warehouse."""
+    return reconciliation.layer_reconciliation(
+        _pages(spark, data_dir), _raw(spark, data_dir), _wh(spark, data_dir, "stored_papers"), target
+    )
+
+
 def ingest_summary(spark: SparkSession, data_dir: str, target: int = 2000) -> DataFrame:
     return FR.ingest_summary(_pages(spark, data_dir), target)
 
@@ -371,6 +419,10 @@ def trending_title_terms(spark: SparkSession, data_dir: str, year: int | None =
     return TM.trending_title_terms(_batch(spark, data_dir, "Publish_Year", "Title_Cleaned"), year, k)
 
 
+def paper_keywords(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return TM.paper_keywords(_batch(spark, data_dir, "ingest_seq", "Title_Cleaned", "Abstract_Cleaned"), k)
+
+
 def near_duplicate_abstracts(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
     return TM.near_duplicate_abstracts(_batch(spark, data_dir, "ingest_seq", "Title_Cleaned", "Abstract_Cleaned"), threshold)
 

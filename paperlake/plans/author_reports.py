@@ -394,3 +394,40 @@ def author_disambiguation(authors: DataFrame, bridge: DataFrame, facts: DataFram
             ),
         )
     )
+
+
+def field_migration(bridge: DataFrame, papers: DataFrame, categories: DataFrame) -> DataFrame:
+    """How many authors came to each category in each year, and from which.
+
+    An author's field in a year is the category with most of that year's papers (the
+    smallest id among equals). They come from their field in the latest earlier year that
+    has one, however long ago; newcomers from NULL. Those who stay are counted too.
+    """
+    filed = papers.select("paper_id", "category_id").distinct().join(categories, "category_id", "left_semi")
+    per_year = (
+        bridge_rows(bridge)
+        .join(filed.join(paper_years(papers), "paper_id"), "paper_id")
+        .groupBy("author_id", "year", "category_id")
+        .agg(F.count(F.lit(1)).alias("papers"))
+    )
+    fields = per_year.groupBy("author_id", "year").agg(
+        F.max_by("category_id", F.struct("papers", -F.col("category_id"))).alias("to_id")
+    )
+    before = F.lag("to_id").over(Window.partitionBy("author_id").orderBy("year"))
+    moves = fields.withColumn("from_id", before).groupBy("year", "from_id", "to_id").agg(F.count(F.lit(1)).alias("authors"))
+    left, joined = (categories.select(F.col("category_id").alias(f"{end}_id"), F.col("category_name").alias(f"{end}_category")) for end in ("from", "to"))
+    return moves.join(left, "from_id", "left").join(joined, "to_id").select("year", "from_category", "to_category", "authors")
+
+
+FIELD_MIGRATION_SQL = """
+WITH b AS (SELECT DISTINCT paper_id, author_id FROM stored_paper_authors),
+y AS (SELECT paper_id, min(publish_date_id) // 10000 AS year FROM stored_papers GROUP BY paper_id),
+c AS (SELECT DISTINCT paper_id, category_id, category_name FROM stored_papers JOIN stored_categories USING (category_id)),
+n AS (SELECT author_id, year, category_id, category_name, count(*) AS papers
+      FROM b JOIN y USING (paper_id) JOIN c USING (paper_id) GROUP BY ALL),
+f AS (SELECT author_id, year, category_name FROM n
+      QUALIFY row_number() OVER (PARTITION BY author_id, year ORDER BY papers DESC, category_id) = 1),
+m AS (SELECT year, category_name AS to_category,
+        lag(category_name) OVER (PARTITION BY author_id ORDER BY year) AS from_category FROM f)
+SELECT CAST(year AS INTEGER) AS year, from_category, to_category, count(*) AS authors FROM m GROUP BY ALL
+"""

@@ -7,8 +7,11 @@ but cannot be read is an error, never mistaken for a first load.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paperlake import schemas
 
@@ -21,6 +24,10 @@ WAREHOUSE_TABLES = {
 }
 
 
+#: Which folder holds a replaced table, and since which version.
+PUBLISHED = "version int, name string, path string"
+
+
 def _missing_path(err: AnalysisException) -> bool:
     return (err.getCondition() or "") == "PATH_NOT_FOUND"
 
@@ -30,6 +37,10 @@ class ParquetWarehouse:
 
     ``stored`` holds tables that were there before, such as an export of another warehouse.
     They are read where they lie, together with what has been appended under ``root``.
+
+    Tables can be replaced: ``stage`` writes the new ones aside, and ``publish`` makes them
+    current, all at once, by adding rows to the table ``published``. A run that stops before
+    that leaves the warehouse as it was. One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, root: str, stored: dict[str, DataFrame] | None = None):
@@ -37,21 +48,46 @@ class ParquetWarehouse:
         self.root = root.rstrip("/")
         self.stored = dict(stored or {})
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def read(self, name: str) -> DataFrame:
-        schema = WAREHOUSE_TABLES[name]
+    def _found(self, path: str, schema) -> DataFrame | None:
         try:
-            added = self.spark.read.schema(schema).parquet(self.path(name))
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as err:
             if not _missing_path(err):
                 raise
-            added = None
-        if name not in self.stored:
+            return None
+
+    def published(self) -> dict[str, tuple[int, str]]:
+        """The latest version and the folder of each table that was replaced."""
+        log = self._found(f"{self.root}/published", PUBLISHED)
+        if log is None:
+            return {}
+        latest = log.groupBy("name").agg(F.max(F.struct("version", "path")).alias("latest"))
+        return {r.name: (r.latest.version, r.latest.path) for r in latest.collect()}
+
+    def path(self, name: str) -> str:
+        return self.published().get(name, (0, f"{self.root}/{name}"))[1]
+
+    def read(self, name: str) -> DataFrame:
+        schema = WAREHOUSE_TABLES[name]
+        published = self.published().get(name)
+        added = self._found(published[1] if published else f"{self.root}/{name}", schema)
+        if published or name not in self.stored:
             return self.spark.createDataFrame([], schema) if added is None else added
         return self.stored[name] if added is None else self.stored[name].unionByName(added)
 
+    def stage(self, tables: dict[str, DataFrame]) -> ParquetWarehouse:
+        """Write tables aside, as a warehouse of their own that can be checked before it is published."""
+        staged = ParquetWarehouse(self.spark, f"{self.root}/staged-{uuid.uuid4().hex}")
+        for name, rows in tables.items():
+            staged.append(name, rows)
+        return staged
+
+    def publish(self, staged: ParquetWarehouse, names: list[str]) -> None:
+        """Make these tables of a staged warehouse current, in one write."""
+        version = 1 + max((version for version, _ in self.published().values()), default=0)
+        rows = [(version, name, staged.path(name)) for name in names]
+        self.spark.createDataFrame(rows, PUBLISHED).coalesce(1).write.mode("append").parquet(f"{self.root}/published")
+
     def append(self, name: str, rows: DataFrame) -> None:
         schema = WAREHOUSE_TABLES[name]
         rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.mode(

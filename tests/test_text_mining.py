@@ -1,7 +1,12 @@
 from itertools import combinations
 
+import pytest
+
 from paperlake import jobs
 from paperlake.operators.silver import SILVER_BATCH_SQL
+from paperlake.operators.text_mining import PAPER_KEYWORDS_SQL
+from tests.compare import assert_same_rows
+from tests.conftest import duck_for
 
 
 def first_abstracts(duck):
@@ -30,3 +35,9 @@ def test_near_duplicates_match_brute_force(spark, sf_dir, duck):
     assert set(got) == set(want)
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-12
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_keywords_match_sql(spark, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(jobs.paper_keywords(spark, data_dir), duck_for(data_dir), PAPER_KEYWORDS_SQL)
