@@ -15,9 +15,8 @@ Scale notes:
   paper-author graph, so a paper with n authors costs n rows, not n^2.
 - Triangle counting on the class graph orients each link from the lower-ranked to the
   higher-ranked end (rank = degree, then id), which bounds the wedges any node emits.
-- Iterative operators cache each step and cut lineage with ``checkpoint()`` into the
-  session's checkpoint folder every few steps, so a lost executor recomputes at most
-  a few steps and plans stay small.
+- Iterative operators write each step to the session's shared folder, so a lost executor
+  recomputes at most one step, plans stay small and no step stays in memory.
 """
 
 from __future__ import annotations
@@ -27,9 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from paperlake.operators.pairing import pairs_within
-from paperlake.sources.tables import shared_dir
-
-CHECKPOINT_EVERY = 5
+from paperlake.sources.tables import written
 
 
 def bridge_rows(bridge: DataFrame) -> DataFrame:
@@ -279,12 +276,9 @@ FROM n LEFT JOIN d ON d.a = n.author_id LEFT JOIN t ON t.a = n.author_id
 """
 
 
-def _cut(df: DataFrame, step: int) -> DataFrame:
-    """Cache a step's result, and every few steps checkpoint it to cut the lineage."""
-    if step % CHECKPOINT_EVERY == 0:
-        shared_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df.cache()
+def _cut(df: DataFrame) -> DataFrame:
+    """A step's result as a table in the shared folder, so that steps hold no memory and plans stay small."""
+    return written(df, "graph-step")
 
 
 def bipartite_components(memberships: DataFrame, max_steps: int = 10_000) -> DataFrame:
@@ -302,8 +296,8 @@ def bipartite_components(memberships: DataFrame, max_steps: int = 10_000) -> Dat
     unchanged label sum means no label changed: the test is one aggregate over the cached
     step, not a join. Other member types compare each label with the previous step.
     """
-    rows = memberships.select("group", "member").distinct().cache()
-    labels = _cut(rows.select("member").distinct().withColumn("label", F.col("member")), 0)
+    rows = _cut(memberships.select("group", "member").distinct())
+    labels = _cut(rows.select("member").distinct().withColumn("label", F.col("member")))
     numeric = isinstance(labels.schema["label"].dataType, IntegralType)
     total = _label_sum(labels) if numeric else None
     for step in range(1, max_steps + 1):
@@ -313,7 +307,7 @@ def bipartite_components(memberships: DataFrame, max_steps: int = 10_000) -> Dat
         jumped = hooked.join(via, "label", "left").select(
             "member", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
         )
-        new = _cut(jumped, step)
+        new = _cut(jumped)
         if numeric:
             new_total = _label_sum(new)
             done = new_total == total
@@ -322,7 +316,6 @@ def bipartite_components(memberships: DataFrame, max_steps: int = 10_000) -> Dat
             done = new.join(labels.withColumnRenamed("label", "old"), "member").filter(
                 F.col("label") != F.col("old")
             ).limit(1).count() == 0
-        labels.unpersist()
         labels = new
         if done:
             return labels.select("member", F.col("label").alias("component"))
@@ -351,7 +344,7 @@ def collaboration_distance(bridge: DataFrame, source: int | None = None) -> Data
     Breadth-first search over the bipartite graph: each step takes the frontier's
     unvisited papers, then their unvisited authors.
     """
-    rows = bridge_rows(bridge).cache()
+    rows = _cut(bridge_rows(bridge))
     if source is None:
         source = rows.agg(F.min("author_id")).first()[0]
         if source is None:
@@ -359,7 +352,7 @@ def collaboration_distance(bridge: DataFrame, source: int | None = None) -> Data
     visited = rows.filter(F.col("author_id") == source).select("author_id").distinct().withColumn(
         "distance", F.lit(0)
     )
-    visited = _cut(visited, 1)
+    visited = _cut(visited)
     frontier = visited.select("author_id")
     seen_papers = rows.limit(0).select("paper_id")
     step = 0
@@ -368,16 +361,16 @@ def collaboration_distance(bridge: DataFrame, source: int | None = None) -> Data
         papers = rows.join(frontier, "author_id", "left_semi").select("paper_id").distinct().join(
             seen_papers, "paper_id", "left_anti"
         )
-        papers = _cut(papers, step)
-        seen_papers = _cut(seen_papers.unionByName(papers), step)
+        papers = _cut(papers)
+        seen_papers = _cut(seen_papers.unionByName(papers))
         reached = (
             rows.join(papers, "paper_id", "left_semi")
             .select("author_id")
             .distinct()
             .join(visited, "author_id", "left_anti")
         )
-        reached = _cut(reached, step)
-        visited = _cut(visited.unionByName(reached.withColumn("distance", F.lit(step))), step)
+        reached = _cut(reached)
+        visited = _cut(visited.unionByName(reached.withColumn("distance", F.lit(step))))
         frontier = reached
     return visited.select("author_id", F.col("distance").cast("int").alias("distance"))
 
@@ -434,10 +427,10 @@ def author_pagerank(
         F.col("class_id").alias("dst"),
         ((F.col("m") - 1) * F.col("papers") / F.col("total")).alias("share"),
     )
-    shares = _cut(across.unionByName(within), 0)
-    linked = _cut(per_class.filter(F.col("total") > 0).select("class_id", "m"), 0)
+    shares = _cut(across.unionByName(within))
+    linked = _cut(per_class.filter(F.col("total") > 0).select("class_id", "m"))
     n_linked = linked.agg(F.sum("m")).first()[0] or 0
-    part = _cut(linked.select("class_id", F.lit(0.0).alias("part")), 0)
+    part = _cut(linked.select("class_id", F.lit(0.0).alias("part")))
     level, part_total = 1.0 / n, 0.0
     steps = 0
     while steps < max_steps:
@@ -452,7 +445,7 @@ def author_pagerank(
             part_total = damping * (part_total + level * n_linked)
             level = (1.0 - part_total) / n
             steps += 1
-        part = _cut(chained, 0)
+        part = _cut(chained)
         moved = part.join(start_part.withColumnRenamed("part", "old"), "class_id").agg(
             F.max(
                 F.abs((F.col("part") + F.lit(level)) - (F.col("old") + F.lit(start_level)))

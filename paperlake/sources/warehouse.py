@@ -32,6 +32,14 @@ def _missing_path(err: AnalysisException) -> bool:
     return (err.getCondition() or "") == "PATH_NOT_FOUND"
 
 
+def key_slices(key: str, limits: list) -> list[str]:
+    """SQL conditions for the ranges between ``limits``; NULL keys belong to the first."""
+    if not limits:
+        return ["1 = 1"]
+    inner = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(limits, limits[1:])]
+    return [f"{key} < {limits[0]} OR {key} IS NULL", *inner, f"{key} >= {limits[-1]}"]
+
+
 class ParquetWarehouse:
     """Each table is a folder of Parquet files under ``root``; appends add files.
 
@@ -100,30 +108,44 @@ class JdbcWarehouse:
 
     String columns are compared in Spark rather than pushed down, because some
     databases map Spark strings to types that do not support equality in SQL.
+
+    Tables are read in ``slices`` ranges of their key, each by a task and a query of its own.
     """
 
-    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str] | None = None, slices: int = 16):
         self.spark = spark
         self.url = url
+        self.slices = slices
         self.properties = dict(properties or {})
 
     def read(self, name: str) -> DataFrame:
         schema = WAREHOUSE_TABLES[name]
         try:
-            df = (
-                self.spark.read.format("jdbc")
-                .option("url", self.url)
-                .option("dbtable", name)
-                .option("pushDownPredicate", "false")
-                .options(**self.properties)
-                .load()
-            )
+            properties = {"pushDownPredicate": "false", **self.properties}
+            df = self.spark.read.jdbc(self.url, name, predicates=self._slices(name), properties=properties)
         except AnalysisException as err:
             if (err.getCondition() or "") in ("TABLE_OR_VIEW_NOT_FOUND",):
                 return self.spark.createDataFrame([], schema)
             raise
         return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
+    def _slices(self, name: str) -> list[str]:
+        """Conditions that split a table by its first column, each row meeting exactly one.
+
+        Paper ids are hexadecimal digests, so equal ranges of their first two digits hold
+        about equally many. Other keys are numbers between the smallest and largest stored.
+        """
+        key = WAREHOUSE_TABLES[name].names[0]
+        if key == "paper_id":
+            limits = [f"'{i * 256 // self.slices:02x}'" for i in range(1, self.slices)]
+        else:
+            query = f"(SELECT min({key}) AS low, max({key}) AS high FROM {name}) limits"
+            low, high = self.spark.read.jdbc(self.url, query, properties=self.properties).first()
+            if low is None:
+                return ["1 = 1"]
+            limits = sorted({int(low) + (int(high) - int(low)) * i // self.slices for i in range(1, self.slices)})
+        return key_slices(key, limits)
+
     def append(self, name: str, rows: DataFrame) -> None:
         schema = WAREHOUSE_TABLES[name]
         rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.format(

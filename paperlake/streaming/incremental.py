@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from paperlake import schemas
 from paperlake.functions import columns as C
@@ -71,12 +72,20 @@ def use_disk_state_store(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def _run(spark: SparkSession, query_builder, checkpoint: str) -> None:
+def _run(spark: SparkSession, query_builder, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Process what is there and stop, or with an interval such as ``1 minute`` look for more until stopped.
+
+    Both ways use the same checkpoint, so a job can change from one to the other.
+    """
     use_disk_state_store(spark)
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    builder = query_builder.option("checkpointLocation", checkpoint)
+    if every is not None:
+        return builder.trigger(processingTime=every).start()
+    query = builder.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
 def _batch_writer(table: str) -> Callable[[DataFrame, int], None]:
@@ -101,10 +110,10 @@ def latest_rows(spark: SparkSession, table: str, keys: list[str], schema) -> Dat
     )
 
 
-def run_aggregation(aggregated: DataFrame, checkpoint: str, table: str) -> None:
+def run_aggregation(aggregated: DataFrame, checkpoint: str, table: str, every: str | None = None) -> StreamingQuery:
     """Run a streaming aggregation in update mode into a replay-safe batch table."""
     writer = aggregated.writeStream.outputMode("update").foreachBatch(_batch_writer(table))
-    _run(aggregated.sparkSession, writer, checkpoint)
+    return _run(aggregated.sparkSession, writer, checkpoint, every)
 
 
 def unique_rows(stream: DataFrame) -> DataFrame:
@@ -186,7 +195,14 @@ def emit_once(updates_table: str, alerts_table: str, key: str) -> Callable[[Data
     record = _batch_writer(updates_table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        record(batch, batch_id)
+        batch = batch.persist()  # written twice, but its state is updated once
+        try:
+            record(batch, batch_id)
+            alert(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch
         try:
@@ -202,15 +218,18 @@ def emit_once(updates_table: str, alerts_table: str, key: str) -> Callable[[Data
     return write
 
 
-def run_emit_once(aggregated: DataFrame, checkpoint: str, updates_table: str, alerts_table: str, key: str) -> None:
-    _run(
+def run_emit_once(
+    aggregated: DataFrame, checkpoint: str, updates_table: str, alerts_table: str, key: str, every: str | None = None
+) -> StreamingQuery:
+    return _run(
         aggregated.sparkSession,
         aggregated.writeStream.outputMode("update").foreachBatch(emit_once(updates_table, alerts_table, key)),
         checkpoint,
+        every,
     )
 
 
-def refresh_warehouse(stream: DataFrame, warehouse, checkpoint: str) -> None:
+def refresh_warehouse(stream: DataFrame, warehouse, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Load each micro-batch of landed bronze files into the warehouse, dimensions before facts.
 
     Within a batch, titles are deduplicated per landed file; a paper's fact comes from
@@ -222,10 +241,12 @@ def refresh_warehouse(stream: DataFrame, warehouse, checkpoint: str) -> None:
         silver = silver_rows(dedup_first_title(batch, within=("source_file",)))
         load_star_schema(silver, warehouse, order=("landed_at", "ingest_seq"))
 
-    _run(stream.sparkSession, stream.writeStream.foreachBatch(load), checkpoint)
+    return _run(stream.sparkSession, stream.writeStream.foreachBatch(load), checkpoint, every)
 
 
-def ingest_feed_pages(stream: DataFrame, out_dir: str, checkpoint: str, target: int = 2000) -> None:
+def ingest_feed_pages(
+    stream: DataFrame, out_dir: str, checkpoint: str, target: int = 2000, every: str | None = None
+) -> StreamingQuery:
     """Turn landed feed pages into bronze rows per run, exactly as a batch run over all pages would.
 
     Each micro-batch parses only its new pages and adds them to a parsed-page table kept by
@@ -263,7 +284,7 @@ def ingest_feed_pages(stream: DataFrame, out_dir: str, checkpoint: str, target:
         # Written last: an interrupted batch leaves the earlier version of its runs in force.
         write("runs", touched.select("run_id"))
 
-    _run(stream.sparkSession, stream.writeStream.foreachBatch(ingest), checkpoint)
+    return _run(stream.sparkSession, stream.writeStream.foreachBatch(ingest), checkpoint, every)
 
 
 def _batches(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:

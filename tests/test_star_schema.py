@@ -7,7 +7,7 @@ from paperlake.operators import dimensions as D
 from paperlake.operators.silver import silver_batch
 from paperlake.plans import star_load as L
 from paperlake.sources.tables import fresh_dir
-from paperlake.sources.warehouse import WAREHOUSE_TABLES, ParquetWarehouse
+from paperlake.sources.warehouse import WAREHOUSE_TABLES, ParquetWarehouse, key_slices
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -128,3 +128,9 @@ def test_new_members_are_appended_once_beside_stored_ones(spark):
     added = [sorted(tuple(r) for r in L.append_new_members(silver, wh, "stored_categories").collect()) for _ in range(2)]
     assert added == [[(8, "cs.CL"), (9, "cs.CV")], []]
     assert sorted(tuple(r) for r in wh.read("stored_categories").collect()) == [(7, "cs.AI"), *added[0]]
+
+
+@pytest.mark.parametrize("limits", [[], [5], [-3, 0, 5]])
+def test_key_slices_take_each_row_once(spark, limits):
+    rows = spark.createDataFrame([(i,) for i in [None, *range(-10, 10)]], "k int")
+    assert sum(rows.filter(condition).count() for condition in key_slices("k", limits)) == 21

@@ -2,6 +2,7 @@ import glob
 import os
 
 from paperlake.sources.tables import fresh_dir
+from paperlake.sources.warehouse import ParquetWarehouse
 from paperlake.streaming import incremental as I
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -28,3 +29,35 @@ def test_a_chosen_state_store_is_kept(spark):
     session.conf.set(PROVIDER, IN_MEMORY)
     I.use_disk_state_store(session)
     assert session.conf.get(PROVIDER) == IN_MEMORY
+
+
+def test_refresh_goes_on_after_a_stop_and_survives_a_replay(spark, odd_dir):
+    rows = spark.read.parquet(os.path.join(odd_dir, "raw_papers.parquet"))
+    base = fresh_dir(spark, "refresh-test").removeprefix("file:")
+    parts = [rows.filter(f"ingest_seq % 3 = {i}") for i in range(3)]
+    warehouse = ParquetWarehouse(spark, f"{base}/warehouse")
+
+    def refresh(every=None):
+        return I.refresh_warehouse(I.bronze_stream(spark, f"{base}/landing"), warehouse, f"{base}/checkpoint", every)
+
+    def stored():
+        return {r.paper_id for r in warehouse.read("stored_papers").collect()}
+
+    parts[0].write.parquet(f"{base}/landing")
+    refresh()
+    first = stored()
+    running = refresh(every="1 second")
+    parts[1].write.mode("append").parquet(f"{base}/landing")
+    running.processAllAvailable()
+    second = stored()
+    parts[2].write.mode("append").parquet(f"{base}/landing")
+    running.processAllAvailable()
+    running.stop()
+    third = stored()
+    assert first < second < third
+    tables = {name: sorted(map(str, warehouse.read(name).collect())) for name in ("stored_papers", "stored_authors", "stored_paper_authors")}
+    last = max(glob.glob(f"{base}/checkpoint/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    os.remove(last)  # as if the run had stopped between its writes and the commit
+    os.remove(os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc"))
+    refresh()
+    assert {name: sorted(map(str, warehouse.read(name).collect())) for name in tables} == tables
