@@ -94,12 +94,13 @@ def propagate(edges: DataFrame, seeds: DataFrame, tolerance: float = 1e-4, max_s
     raise RuntimeError(f"ranks still change after {max_steps} steps")
 
 
-def judge_pages(pages: DataFrame, rules: list[Rule], least_distrust: float = 0.01, id_col: str = "page_id") -> DataFrame:
+def judge_pages(pages: DataFrame, rules: list[Rule], id_col: str = "page_id") -> DataFrame:
     """One row per page: ``id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` of its host.
 
     ``pages`` has ``url`` and ``html``. The longest fitting rule decides. Without one, a
-    host is blocked if its distrust reaches ``least_distrust`` and exceeds its trust, else
-    allowed; a host that no seed reaches has neither and is allowed. A host is a trusted
+    host is blocked if its distrust exceeds its trust, however small both are, since a
+    seed's weight is spread over all hosts around it. A host that no seed reaches has neither
+    and is allowed. A host is a trusted
     seed if the rules allow more of its pages than they block, and a blocked seed if they
     block more than half of its pages; the seed's weight is the share of its pages.
     A url that is NULL or has no ``://`` has an empty host and path, and no links.
@@ -122,7 +123,7 @@ def judge_pages(pages: DataFrame, rules: list[Rule], least_distrust: float = 0.0
     ranks = propagate(edges, saved(trusted.unionByName(blocked), "seed-hosts"))
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)).alias(kind)
     hosts = saved(ranks.groupBy("host").agg(of("trust"), of("distrust")), "host-verdicts")
-    suspect = (F.col("distrust") >= least_distrust) & (F.col("distrust") > F.col("trust"))
+    suspect = F.col("distrust") > F.col("trust")
     return (
         known.join(hosts, "host", "left")
         .withColumns({k: F.coalesce(k, F.lit(0.0)) for k in ("trust", "distrust")})
