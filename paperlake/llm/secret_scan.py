@@ -31,7 +31,13 @@ ACCESS = r"AKIA[A-Z0-9]+"
 #: All of a run, so that a shorter run is passed over and not collected.
 LONG_HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
+KNOWN = {"assign": ASSIGN, "access": ACCESS, "hex": LONG_HEX}
 LEAST_CHARS = {"assign": 8, "access": 16, "hex": 32}
+#: Stands for a character of a known secret; candidates that touch one are passed over.
+COVER = "\x7f"
+FREE_CANDIDATE = rf"(?<![A-Za-z0-9+/_{COVER}-])[A-Za-z0-9+/_-]{{20,}}+(?!{COVER})"
+#: Values that are summed up at a time.
+STRETCH = 128
 
 SPAN = "struct<start:int,kind:int,end:int,found:string>"
 #: Letters by how common they are, so that words in a single case stand out from random draws.
@@ -54,35 +60,75 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """``join`` (associative, with 0 as its zero) of each of the ints ``values``, of which there is one or more, and all before it.
+
+    An array is copied for each value appended to it, so values are taken in short stretches:
+    the time then grows with their number and not with its square.
+    """
+    append = lambda sums, v: F.array_append(sums, join(F.element_at(sums, -1), v))
+
+    def cut(values: Column) -> Column:
+        last = F.floor((F.size(values) - 1) / STRETCH).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(values, i * STRETCH + 1, F.lit(STRETCH)))
+
+    def by_stretch(stretches: Column) -> Column:
+        totals = F.transform(stretches, lambda s: F.aggregate(s, F.lit(0), join))
+        starts = F.slice(F.aggregate(totals, F.array(F.lit(0)), append), F.lit(1), F.size(stretches))
+        return F.flatten(F.zip_with(stretches, starts, lambda s, start: F.slice(F.aggregate(s, F.array(start), append), 2, STRETCH)))
+
+    return _let(_let(values, cut), by_stretch)
+
+
 def _matches(text: Column, kind: str, pattern: str, keep: Callable[[Column], Column]) -> Column:
     """Leftmost non-overlapping matches that pass ``keep``, with their places in code points."""
 
     def placed(found: Column) -> Column:
-        lengths = F.transform(F.split(text, pattern, -1), F.char_length)
-        pairs = F.zip_with(found, F.slice(lengths, F.lit(1), F.size(found)), lambda m, gap: F.struct(m.alias("m"), gap.alias("gap")))
+        gaps = F.slice(F.transform(F.split(text, pattern, -1), F.char_length), F.lit(1), F.size(found))
+        ends = _running(F.zip_with(found, gaps, lambda m, gap: gap + F.char_length(m)), lambda a, b: a + b)
 
-        def add(state: Column, x: Column) -> Column:
-            start = state["at"] + x["gap"]
-            end = start + F.char_length(x["m"])
-            span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), x["m"].alias("found"))
-            return F.struct(end.alias("at"), F.when(keep(x["m"]), F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+        def span(m: Column, end: Column) -> Column:
+            start = end - F.char_length(m)
+            return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), m.alias("found"))
 
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-        return F.aggregate(pairs, start, add, lambda state: state["spans"])
+        return F.filter(F.zip_with(found, ends, span), lambda s: keep(s["found"])).cast(f"array<{SPAN}>")
 
     none = F.array().cast(f"array<{SPAN}>")
     return _let(F.regexp_extract_all(text, F.lit(pattern), 0), lambda found: F.when(F.size(found) == 0, none).otherwise(placed(found)))
 
 
+def _long_enough(kind: str) -> Callable[[Column], Column]:
+    secret = (lambda m: F.regexp_extract(m, ASSIGN, 2)) if kind == "assign" else (lambda m: m)
+    return lambda m: F.char_length(secret(m)) >= LEAST_CHARS[kind]
+
+
 def known_spans(text: Column) -> Column:
     """Spans of the three fixed kinds, by start and then kind; ``text`` must not be NULL."""
-    return F.array_sort(
-        F.concat(
-            _matches(text, "assign", ASSIGN, lambda m: F.char_length(F.regexp_extract(m, ASSIGN, 2)) >= LEAST_CHARS["assign"]),
-            _matches(text, "access", ACCESS, lambda m: F.char_length(m) >= LEAST_CHARS["access"]),
-            _matches(text, "hex", LONG_HEX, lambda m: F.char_length(m) >= LEAST_CHARS["hex"]),
-        )
-    )
+    return F.array_sort(F.concat(*(_matches(text, kind, pattern, _long_enough(kind)) for kind, pattern in KNOWN.items())))
+
+
+def _covered(text: Column) -> Column:
+    """``text`` with ``COVER`` in place of each character of a secret of a fixed kind.
+
+    Kinds are covered one after another. Where two overlap, the later one may be found only in
+    part or not at all, but each run of code characters that holds a secret gets some cover.
+    """
+    text = F.translate(text, COVER, "\n")
+    for kind in KNOWN:
+        text = _cover(text, kind)
+    return text
+
+
+def _cover(text: Column, kind: str) -> Column:
+    keep, pattern = _long_enough(kind), KNOWN[kind]
+    hidden = lambda m: F.when(keep(m), F.repeat(F.lit(COVER), F.char_length(m))).otherwise(m)
+
+    def over(x: Column) -> Column:
+        text, found = x["text"], x["found"]
+        parts = F.zip_with(F.split(text, pattern, -1), found, lambda gap, m: F.concat(gap, F.coalesce(hidden(m), F.lit(""))))
+        return F.when(F.size(found) == 0, text).otherwise(F.array_join(parts, ""))
+
+    return _let(_let(text, lambda t: F.struct(t.alias("text"), F.regexp_extract_all(t, F.lit(pattern), 0).alias("found"))), over)
 
 
 def _two_sided(z: Column) -> Column:
@@ -145,10 +191,6 @@ def _length_class(found: Column) -> Column:
     return F.least(F.floor(F.log2(F.char_length(found) / 20)), F.lit(LENGTH_CLASSES - 1)).cast("int")
 
 
-def _candidates(text: Column) -> Column:
-    return _matches(text, "random", CANDIDATE, lambda m: F.lit(True))
-
-
 def ordinary_thresholds(docs: DataFrame, text_col: str = "text", false_share: float = 0.05) -> list[float]:
     """For each length class, the p-value up to which a candidate counts as ordinary text.
 
@@ -184,36 +226,34 @@ def secret_spans(text: Column, thresholds: list[float]) -> Column:
     """
     limits = F.array(*map(F.lit, thresholds))
 
-    def with_random(known: Column) -> Column:
-        free = F.filter(
-            _candidates(text),
-            lambda c: ~F.exists(known, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
-            & (randomness(c["found"]) > F.element_at(limits, _length_class(c["found"]) + 1)),
-        )
-        return F.array_sort(F.concat(known, free))
-
-    return _let(known_spans(text), with_random)
+    reported = lambda found: randomness(found) > F.element_at(limits, _length_class(found) + 1)
+    free = _let(_covered(text), lambda rest: _matches(rest, "random", FREE_CANDIDATE, reported))
+    known = known_spans(text)
+    return F.when(text.rlike(CANDIDATE), F.array_sort(F.concat(known, free))).otherwise(known)
 
 
 def redacted(text: Column, thresholds: list[float]) -> Column:
     """``text`` with each stretch covered by secrets replaced by ``[secret]``; NULL stays NULL."""
 
-    def add(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        ahead = s["start"] >= state["at"]
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(ahead, F.concat(state["out"], gap, F.lit("[secret]"))).otherwise(state["out"]).alias("out"),
-        )
+    def without(spans: Column) -> Column:
+        """The text between the secrets, taken from its characters: a substring would count them from the start each time."""
+        ends = _running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
 
-    def rest(state: Column) -> Column:
-        return F.concat(state["out"], F.substring(text, state["at"] + 1, F.char_length(text)))
+        def joined(x: Column) -> Column:
+            chars, ends = x["chars"], x["ends"]
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    without = _let(
-        secret_spans(text, thresholds), lambda spans: F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, add, rest))
-    )
-    return F.when(text.isNotNull(), without)
+            def part(s: Column, i: Column) -> Column:
+                at = F.when(i == 0, 0).otherwise(F.element_at(ends, F.greatest(i, F.lit(1))))
+                gap = F.array_join(F.slice(chars, at + 1, F.greatest(s["start"] - at, F.lit(0))), "")
+                return F.when(s["start"] >= at, F.concat(gap, F.lit("[secret]"))).otherwise("")
+
+            rest = F.slice(chars, F.element_at(ends, -1) + 1, F.size(chars))
+            return F.concat(F.array_join(F.transform(spans, part), ""), F.array_join(rest, ""))
+
+        return _let(F.struct(F.split(text, "").alias("chars"), ends.alias("ends")), joined)
+
+    clean = _let(secret_spans(text, thresholds), lambda spans: F.when(F.size(spans) == 0, text).otherwise(without(spans)))
+    return F.when(text.isNotNull(), clean)
 
 
 def written(spans: Column) -> Column:
