@@ -27,11 +27,14 @@ from xxhash import xxh64_intdigest
 
 from paperlake.llm.components import link_components
 from paperlake.llm.staging import saved
+from paperlake.operators.pairing import pairs_within
 
 BITS = 64
 HASH_SEED = 42
 #: Shingles whose hashes are held at once.
 BLOCK = 1 << 16
+#: Fingerprints of a join key with which all others of the key are compared first.
+LEADERS = 8
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -101,24 +104,43 @@ def segment_count(distinct: int, max_bits: int) -> int:
     return m
 
 
-def linked_fingerprints(prints: DataFrame, max_bits: int, segments: int) -> DataFrame:
-    """Pairs (low, high) of the distinct ``print`` values within ``max_bits`` bits.
+def connecting_links(prints: DataFrame, max_bits: int, segments: int) -> DataFrame:
+    """Links (low, high) that join the distinct ``print`` values into the same components as all links do.
 
-    A pair is returned once for each segment choice on which it agrees.
+    The fingerprints that share a join key are first compared with a few leaders among them.
+    Pairs are formed only within keys where this leaves several components, and give links
+    between these. So a dense group of fingerprints gives about as many links as it has
+    members, and the pairs of a large key are formed by many tasks.
     """
     parts = _segments(segments)
+
+    def near(a: F.Column, b: F.Column) -> F.Column:
+        differing = a.bitwiseXOR(b)
+        return ring_condition(differing, parts, max_bits) & (F.bit_count(differing) <= max_bits)
+
     value = F.col("print")
     keys = [
         F.struct(F.lit(n).alias("choice"), reduce(lambda key, i: F.shiftleft(key, parts[i][1]).bitwiseOR(_segment(value, *parts[i])), chosen, F.lit(0).cast("bigint")).alias("bits"))
         for n, chosen in enumerate(combinations(range(segments), segments - max_bits))
     ]
+    key = ["choice", "bits"]
     keyed = prints.select("print", F.explode(F.array(*keys)).alias("key")).select("print", "key.choice", "key.bits")
-    left = keyed.select("choice", "bits", F.col("print").alias("low"))
-    right = keyed.select("choice", "bits", F.col("print").alias("high"))
-    differing = F.col("low").bitwiseXOR(F.col("high"))
-    near = (F.col("low") < F.col("high")) & ring_condition(differing, parts, max_bits) & (F.bit_count(differing) <= max_bits)
-    same = (left["choice"] == right["choice"]) & (left["bits"] == right["bits"])
-    return left.join(right, same & near).select("low", "high")
+    shared = keyed.groupBy(*key).agg(F.min("print").alias("first"), F.max("print").alias("last")).filter("first < last")
+    members = saved(keyed.join(shared.select(*key), key), "shared-keys")
+    leaders = F.array_distinct(F.array(*(F.min_by("print", F.xxhash64("print", F.lit(i))) for i in range(LEADERS))))
+    led = members.join(members.groupBy(*key).agg(leaders.alias("leaders")), key).select("print", F.explode("leaders").alias("leader"))
+    to_leaders = led.filter((F.col("leader") != value) & near(F.col("leader"), value))
+    stars = link_components(to_leaders.select(F.least("leader", "print").alias("low"), F.greatest("leader", "print").alias("high")))
+
+    rooted = members.join(stars.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    rooted = saved(rooted, "rooted-keys")
+    split = rooted.groupBy(*key).agg(F.min("root").alias("first"), F.max("root").alias("last")).filter("first < last")
+    several = rooted.join(split, key, "left_semi").select(*key, F.struct("print", "root").alias("member"))
+    across = pairs_within(several, key, "member").filter(
+        (F.col("first.root") != F.col("second.root")) & near(F.col("first.print"), F.col("second.print"))
+    )
+    between = across.select(F.least("first.root", "second.root").alias("low"), F.greatest("first.root", "second.root").alias("high"))
+    return stars.select(F.col("root").alias("low"), F.col("node").alias("high")).unionByName(between.distinct())
 
 
 def near_duplicates(
@@ -133,7 +155,7 @@ def near_duplicates(
     """
     rows = saved(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("print")), "prints")
     nodes = saved(rows.groupBy("print").agg(F.min("id").alias("first_id")), "distinct-prints")
-    links = linked_fingerprints(nodes, max_bits, segment_count(nodes.count(), max_bits))
+    links = connecting_links(nodes, max_bits, segment_count(nodes.count(), max_bits))
     found = link_components(links).withColumnRenamed("node", "print")
     placed = saved(
         nodes.join(found, "print", "left").select("print", "first_id", F.coalesce("root", "print").alias("root")), "print-roots"

@@ -3,7 +3,7 @@ from hashlib import sha256
 
 from paperlake.llm.components import link_components
 from paperlake.llm.digest_index import DigestIndex
-from paperlake.llm.simhash import near_duplicates, segment_count, text_fingerprint
+from paperlake.llm.simhash import connecting_links, near_duplicates, segment_count, text_fingerprint
 from paperlake.sources.tables import fresh_dir
 
 # Made-up rows: copies up to white space, NULL and empty texts, a repeated row, NULL ids, a long text, clashing names.
@@ -72,5 +72,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(docs(spark, []), 4, 4).count() == 0
 
 
+def test_dense_fingerprints_give_few_links(spark):
+    # All values of ten neighbouring bits lie close together; the same bits elsewhere form a second group.
+    prints = [n << shift for shift in (3, 40) for n in range(1, 1024)]
+    links = connecting_links(spark.createDataFrame([(p,) for p in prints], "print bigint"), 4, 5).collect()
+    assert len(links) <= 2 * len(prints)
+    assert all((r.low in prints) and (r.high in prints) for r in links)
+    roots = {r.root for r in link_components(spark.createDataFrame(links, "low bigint, high bigint")).collect()}
+    assert roots == {1 << 3}  # single bits of both groups are two bits apart
+
+
 def test_more_fingerprints_take_longer_keys():
     assert [segment_count(n, 4) for n in (100, 10**5, 10**7, 10**9)] == [5, 6, 7, 8]
