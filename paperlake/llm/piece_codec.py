@@ -68,7 +68,7 @@ class PieceCodec:
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
         self.compatible = Remembered(lambda pair: self.merged("".join(pair)) == [*pair], limit=1 << 18)
-        self.words = Remembered(self.encode_word, limit=1 << 18)
+        self.words = Remembered(self.encode_word, limit=1 << 18, longest=64)
 
     def merged(self, text: str) -> list[str]:
         """Merge the characters of a short string: best score first, then leftmost."""
