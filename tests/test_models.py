@@ -43,6 +43,15 @@ def test_words_outside_the_vocabulary_count_for_topics(spark):
     assert all(sorted(r.terms) == ["gluon", "star", "the"] for r in topics.collect())
 
 
+def test_topic_iterations_read_counted_terms(spark):
+    silver = spark.createDataFrame(
+        [(i, f"title {i}", f"star quark {i}") for i in range(4)], "ingest_seq int, Title_Cleaned string, Abstract_Cleaned string"
+    )
+    mixtures, _ = MD.topic_clusters(silver, k=2)
+    files = mixtures.inputFiles()
+    assert files and all("topic-counts" in f for f in files)
+
+
 def test_forecast_covers_horizon_for_every_category(spark, sf_dir, duck):
     got = jobs.paper_volume_forecast(spark, sf_dir, horizon=12).collect()
     cats = {r[0] for r in duck.sql(
