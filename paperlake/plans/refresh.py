@@ -1,10 +1,11 @@
 """The weekly refresh: landed feed pages to bronze, silver, warehouse, report and archive.
 
 One harvest is parsed once for all its runs. Each run's bronze rows are published as
-CSV, read back from that CSV (the hand-over point between ingestion and loading), made
-into silver and loaded into the warehouse. A run with no bronze rows stops there: the
-warehouse, report and archive keep what the last non-empty run left. The yearly
-collaboration report and the silver archive describe the latest loaded run.
+CSV and read back from that CSV (the hand-over point between ingestion and loading).
+All runs are made into silver and loaded into the warehouse in one pass, however many
+there are; a paper found by several runs is stored as the earliest of them has it. A run
+with no bronze rows adds nothing. The yearly collaboration report and the silver archive
+describe the latest run that has rows, and stay as they were if none has.
 """
 
 from __future__ import annotations
@@ -12,33 +13,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.operators.silver import silver_batch
+from paperlake import schemas
+from paperlake.functions import columns as C
+from paperlake.operators.silver import dedup_first_title, silver_rows
 from paperlake.plans.archive import write_silver_archive
 from paperlake.plans.batch_reports import collaboration_index
 from paperlake.plans.feed_reports import harvest_to_bronze
 from paperlake.plans.star_load import load_star_schema
 from paperlake.sources.csv_files import read_bronze_csv, write_report_csv
+from paperlake.sources.tables import shared_dir
 
 
 def weekly_refresh(pages: DataFrame, warehouse, out_dir: str, target: int = 2000) -> DataFrame:
-    """Run every harvest run of ``pages`` in run order; return one summary row per run."""
+    """Load every harvest run of ``pages``, earlier runs first; return one summary row per run."""
     spark = pages.sparkSession
     harvest_to_bronze(pages, f"{out_dir}/harvest", target)
-    counts = spark.read.parquet(f"{out_dir}/harvest/counts").orderBy("run_id").collect()
-    summary = []
-    for run in counts:
-        if run.rows == 0:
-            summary.append((run.run_id, 0, 0, 0, "empty"))
-            continue
-        bronze = (
-            read_bronze_csv(spark, f"{out_dir}/harvest/bronze/run_id={run.run_id}")
-            .withColumn("source_file", F.lit(f"run_id={run.run_id}"))
+    summary = spark.read.parquet(f"{out_dir}/harvest/counts").withColumnRenamed("rows", "bronze_rows")
+    latest = summary.filter("bronze_rows > 0").agg(F.max("run_id")).first()[0]
+    if latest is None:
+        summary = summary.withColumns({"silver_rows": F.lit(0), "new_papers": F.lit(0)})
+    else:
+        bronze = read_bronze_csv(spark, f"{out_dir}/harvest/bronze").withColumns(
+            {"run_id": F.col("run_id").cast("bigint"), "source_file": F.concat(F.lit("run_id="), "run_id")}
         )
-        silver = silver_batch(bronze).checkpoint(eager=True)
-        facts = load_star_schema(silver, warehouse)
-        write_report_csv(collaboration_index(silver), f"{out_dir}/report/collaboration_index")
-        write_silver_archive(silver, f"{out_dir}/archive")
-        summary.append((run.run_id, run.rows, silver.count(), facts.count(), "loaded"))
-    return spark.createDataFrame(
-        summary, "run_id bigint, bronze_rows bigint, silver_rows bigint, new_papers bigint, status string"
+        shared_dir(spark)
+        silver = silver_rows(dedup_first_title(bronze, within=("run_id",))).checkpoint(eager=True)
+        facts = load_star_schema(silver, warehouse, order=("run_id", "ingest_seq"))
+        of_latest = silver.filter(F.col("run_id") == latest).select(*schemas.SILVER_COLUMNS)
+        write_report_csv(collaboration_index(of_latest), f"{out_dir}/report/collaboration_index")
+        write_silver_archive(of_latest, f"{out_dir}/archive")
+        found_by = silver.groupBy(C.paper_id(F.col("Title_Cleaned")).alias("paper_id")).agg(F.min("run_id").alias("run_id"))
+        new = facts.join(found_by, "paper_id").groupBy("run_id").agg(F.count(F.lit(1)).alias("new_papers"))
+        rows = silver.groupBy("run_id").agg(F.count(F.lit(1)).alias("silver_rows"))
+        summary = summary.join(rows, "run_id", "left").join(new, "run_id", "left")
+    return summary.select(
+        "run_id",
+        "bronze_rows",
+        F.coalesce("silver_rows", F.lit(0)).cast("bigint").alias("silver_rows"),
+        F.coalesce("new_papers", F.lit(0)).cast("bigint").alias("new_papers"),
+        F.when(F.col("bronze_rows") > 0, "loaded").otherwise("empty").alias("status"),
     )

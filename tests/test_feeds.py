@@ -4,7 +4,9 @@ from collections import Counter
 import pytest
 
 from paperlake import jobs, schemas
+from paperlake.plans.refresh import weekly_refresh
 from paperlake.sources import feeds
+from paperlake.sources.warehouse import ParquetWarehouse
 from tests import feed_rules as ref
 from tests.compare import rows_of_spark
 
@@ -130,6 +132,32 @@ def test_weekly_refresh_loads_each_run(spark, sf_dir, duck, tmp_path):
     assert report.count() > 0
 
 
+def test_weekly_refresh_loads_many_runs_in_one_pass(spark, tmp_path):
+    def page(run):
+        # Made-up feed: one paper that every run finds, with an abstract of its own, and one new paper.
+        entries = "".join(
+            f"<entry><title>{title}</title><summary>seen by run {run}</summary><published>2024-01-01T00:00:00Z</published>"
+            "<author><name>Ann</name></author></entry>"
+            for title in ("Shared", f"Paper {run}")
+        )
+        feed = f'<feed xmlns="http://www.w3.org/2005/Atom">{entries}</feed>'
+        return run, run, "cs.AI", 0, 0, datetime.datetime(2024, 1, 1), 200, feed
+
+    jobs_run = []
+    for runs in (1, 6):
+        out = str(tmp_path / str(runs))
+        warehouse = ParquetWarehouse(spark, f"{out}/warehouse")
+        spark.sparkContext.setJobGroup(out, "weekly refresh")
+        pages = spark.createDataFrame([page(run) for run in range(1, runs + 1)], schemas.FEED_PAGES)
+        summary = weekly_refresh(pages, warehouse, out).collect()
+        jobs_run.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(out)))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert {r.run_id: (r.silver_rows, r.new_papers) for r in summary} == {r: (2, 2 if r == 1 else 1) for r in range(1, runs + 1)}
+        stored = {r.title: r.abstract for r in warehouse.read("stored_papers").collect()}
+        assert stored["Shared"] == "seen by run 1" and len(stored) == runs + 1
+    assert 0 < jobs_run[1] < 1.5 * jobs_run[0]
+
+
 def test_health_and_summary_match_rules(spark, case):
     folder, rows = case
     adm = ref.admission(rows)
