@@ -1,6 +1,8 @@
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from paperlake.sources.tables import fresh_dir
 from paperlake.sources.warehouse import ParquetWarehouse
 from paperlake.streaming import incremental as I
@@ -61,3 +63,31 @@ def test_refresh_goes_on_after_a_stop_and_survives_a_replay(spark, odd_dir):
     os.remove(os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc"))
     refresh()
     assert {name: sorted(map(str, warehouse.read(name).collect())) for name in tables} == tables
+
+
+def test_files_of_one_micro_batch_each_update_the_counts(spark, odd_dir):
+    # Landed rows under made-up keys, days and categories; row 2 lands in two files at once, row 1 again after a stop.
+    base = fresh_dir(spark, "file-counts-test").removeprefix("file:")
+    row = spark.read.parquet(os.path.join(odd_dir, "raw_papers.parquet")).limit(1)
+
+    def land(name, hour, keys):
+        seq = F.explode(F.lit(keys).cast("array<bigint>"))
+        rows = row.drop("ingest_seq").select("*", seq.alias("ingest_seq"))
+        rows = rows.withColumn("Category", F.lit("x")).withColumn("landed_at", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
+        rows.coalesce(1).write.parquet(f"{base}/landing/{name}")
+        for path in glob.glob(f"{base}/landing/{name}/*.parquet"):
+            os.utime(path, (hour * 3600, hour * 3600))
+
+    def counts():
+        I.run_file_counts(I.bronze_stream(spark, f"{base}/landing/*"), f"{base}/checkpoint", f"{base}/counts")
+        found = I.counts_after_files(spark, f"{base}/counts").collect()
+        return {os.path.basename(os.path.dirname(r.file)): r.rows for r in found}
+
+    assert I.counts_after_files(spark, f"{base}/counts").count() == 0
+    land("b", 500_000, [1, 2])
+    land("a", 500_001, [2, 3, 4])
+    land("c", 500_002, [5])
+    assert counts() == {"b": 2, "a": 4, "c": 5}
+    assert len(glob.glob(f"{base}/counts/_batch_id=*")) == 1
+    land("d", 499_999, [1, 6])
+    assert counts() == {"b": 2, "a": 4, "c": 5, "d": 6}
