@@ -1,6 +1,7 @@
 import re
 from hashlib import sha256
 
+from paperlake.llm import simhash
 from paperlake.llm.components import link_components
 from paperlake.llm.digest_index import DigestIndex
 from paperlake.llm.simhash import connecting_links, near_duplicates, segment_count, text_fingerprint
@@ -82,5 +83,19 @@ def test_dense_fingerprints_give_few_links(spark):
     assert roots == {1 << 3}  # single bits of both groups are two bits apart
 
 
+def test_unrelated_texts_rarely_share_a_key(spark, monkeypatch):
+    tables = {}
+
+    def kept(df, label):
+        tables[label] = write(df, label)
+        return tables[label]
+
+    write = simhash.saved
+    monkeypatch.setattr(simhash, "saved", kept)
+    found = near_duplicates(docs(spark, [(i, f"only{i}", "") for i in range(2000)]), 4, 4)
+    assert found.select("component").distinct().count() == 2000
+    assert tables["shared-keys"].count() < 200
+
+
 def test_more_fingerprints_take_longer_keys():
     assert [segment_count(n, 4) for n in (100, 10**5, 10**7, 10**9)] == [5, 6, 7, 8]
