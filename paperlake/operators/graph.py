@@ -394,7 +394,8 @@ def author_pagerank(
     application, so a power-iteration step is a single join and aggregation with no
     global sum. Steps are chained ``steps_per_check`` at a time into one plan, then
     checkpointed and compared with the previous checkpoint; iteration stops when no
-    rank moved by more than ``tolerance`` (relative) over those steps.
+    rank moved by more than ``tolerance`` (relative) over those steps. Steps join by
+    shuffles: a broadcast would pass all ranks through the driver in every step.
 
     Authors with identical paper sets (twin classes, see ``twin_classes``) have equal
     rank by symmetry, so the iteration runs over classes. With class sizes m, shared
@@ -438,7 +439,7 @@ def author_pagerank(
         chained = part
         for _ in range(steps_per_check):
             chained = (
-                shares.join(chained.select(F.col("class_id").alias("src"), "part"), "src")
+                shares.join(chained.select(F.col("class_id").alias("src"), "part").hint("merge"), "src")
                 .groupBy(F.col("dst").alias("class_id"))
                 .agg((F.sum((F.col("part") + F.lit(level)) * F.col("share")) * damping).alias("part"))
             )
@@ -446,7 +447,7 @@ def author_pagerank(
             level = (1.0 - part_total) / n
             steps += 1
         part = _cut(chained)
-        moved = part.join(start_part.withColumnRenamed("part", "old"), "class_id").agg(
+        moved = part.join(start_part.withColumnRenamed("part", "old").hint("merge"), "class_id").agg(
             F.max(
                 F.abs((F.col("part") + F.lit(level)) - (F.col("old") + F.lit(start_level)))
                 / (F.col("part") + F.lit(level))

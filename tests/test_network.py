@@ -311,3 +311,19 @@ def test_components_converge_on_long_chains(spark):
     want = {m: min(x for x in parent if find(x) == find(m)) for m in parent}
     got = G.bipartite_components(spark.createDataFrame(rows, "group bigint, member bigint"))
     assert {r.member: r.component for r in got.collect()} == want
+
+
+def test_rank_steps_broadcast_no_ranks(spark, monkeypatch):
+    plans = []
+    cut = G._cut
+
+    def noted(df):
+        if df.columns == ["class_id", "part"]:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut(df)
+
+    monkeypatch.setattr(G, "_cut", noted)
+    bridge = spark.createDataFrame([("p", 1), ("p", 2), ("q", 2), ("q", 3)], "paper_id string, author_id bigint")
+    ranks = {r.author_id: r.pagerank for r in G.author_pagerank(bridge).collect()}
+    assert abs(sum(ranks.values()) - 1) < 1e-6 and ranks[2] > ranks[1]
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
