@@ -4,7 +4,7 @@ import pytest
 
 from paperlake import jobs
 from paperlake.operators.silver import SILVER_BATCH_SQL
-from paperlake.operators.text_mining import PAPER_KEYWORDS_SQL
+from paperlake.operators.text_mining import PAPER_KEYWORDS_SQL, term_counts
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -41,3 +41,11 @@ def test_near_duplicates_match_brute_force(spark, sf_dir, duck):
 def test_keywords_match_sql(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(jobs.paper_keywords(spark, data_dir), duck_for(data_dir), PAPER_KEYWORDS_SQL)
+
+
+def test_terms_are_counted_within_their_row(spark):
+    texts = spark.createDataFrame([("a", "x y, x \u00e9x x"), ("b", ""), ("c", "--"), ("d", "y")], "paper_id string, text string")
+    counts = term_counts(texts, texts["text"])
+    assert {tuple(r) for r in counts.collect()} == {("a", "x", 3), ("a", "y", 1), ("a", "\u00e9x", 1), ("d", "y", 1)}
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
