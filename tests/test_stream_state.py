@@ -1,8 +1,8 @@
 import glob
 import os
+from datetime import datetime
 
-from pyspark.sql import functions as F
-
+from paperlake import schemas
 from paperlake.sources.tables import fresh_dir
 from paperlake.sources.warehouse import ParquetWarehouse
 from paperlake.streaming import incremental as I
@@ -65,15 +65,13 @@ def test_refresh_goes_on_after_a_stop_and_survives_a_replay(spark, odd_dir):
     assert {name: sorted(map(str, warehouse.read(name).collect())) for name in tables} == tables
 
 
-def test_files_of_one_micro_batch_each_update_the_counts(spark, odd_dir):
-    # Landed rows under made-up keys, days and categories; row 2 lands in two files at once, row 1 again after a stop.
+def test_files_of_one_micro_batch_each_update_the_counts(spark):
+    # Made-up rows; row 2 lands in two files at once, row 1 again after a stop.
     base = fresh_dir(spark, "file-counts-test").removeprefix("file:")
-    row = spark.read.parquet(os.path.join(odd_dir, "raw_papers.parquet")).limit(1)
 
     def land(name, hour, keys):
-        seq = F.explode(F.lit(keys).cast("array<bigint>"))
-        rows = row.drop("ingest_seq").select("*", seq.alias("ingest_seq"))
-        rows = rows.withColumn("Category", F.lit("x")).withColumn("landed_at", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
+        landed = datetime(2024, 1, 1)
+        rows = spark.createDataFrame([(k, "t", "a", "2024", "n", "x", None, name, landed) for k in keys], schemas.RAW_PAPERS)
         rows.coalesce(1).write.parquet(f"{base}/landing/{name}")
         for path in glob.glob(f"{base}/landing/{name}/*.parquet"):
             os.utime(path, (hour * 3600, hour * 3600))
