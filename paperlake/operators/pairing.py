@@ -35,3 +35,17 @@ def pairs_within(rows: DataFrame, groups: list[str], member: str, block_members:
         .filter((F.col("_low") < F.col("_high")) | (F.col("_a") < F.col("_b")))
         .select(*groups, F.least("_a", "_b").alias("first"), F.greatest("_a", "_b").alias("second"))
     )
+
+
+def pairs_across(rows: DataFrame, others: DataFrame, group: str, member: str, block_members: int = BLOCK_MEMBERS) -> DataFrame:
+    """Each row of ``rows`` with every other member, as ``other``, that ``others`` has in its group.
+
+    As in ``pairs_within``, the rows of a very large group are spread over blocks with a join
+    key each. Both tables hold a member once for each group.
+    """
+    sizes = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block_members).cast("int").alias("_blocks"))
+    placed = rows.join(sizes, group).withColumn("_block", F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int"))
+    copies = others.join(sizes, group).select(
+        group, F.col(member).alias("other"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block")
+    )
+    return placed.join(copies, [group, "_block"]).filter(F.col(member) != F.col("other")).select(*rows.columns, "other")

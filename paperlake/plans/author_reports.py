@@ -22,7 +22,11 @@ from paperlake.operators.graph import (
     class_graph,
     distinct_coauthors,
 )
-from paperlake.operators.pairing import pairs_within
+from paperlake.operators.pairing import pairs_across, pairs_within
+from paperlake.sources.tables import written
+
+#: Most active authors of a paper that are tried first as links between an author's papers.
+LEADING_AUTHORS = 3
 
 
 def paper_years(facts: DataFrame) -> DataFrame:
@@ -321,61 +325,107 @@ def author_name_variants(authors: DataFrame) -> DataFrame:
     )
 
 
-def author_disambiguation(authors: DataFrame, bridge: DataFrame, facts: DataFrame) -> DataFrame:
-    """Resolve stored author ids to persons, and flag ids that look like several people.
+def _linked(keys: DataFrame, key: list[str], member: str) -> DataFrame:
+    """Components of the members that share a key with another: (member, component).
+
+    Members without such a key are left out. Each key hangs its members on its smallest one,
+    so keys that link the same members cost no more than one.
+    """
+    smallest = F.min(member).over(Window.partitionBy(*key))
+    links = keys.select(smallest.alias("group"), F.col(member).alias("member")).filter(F.col("group") < F.col("member")).distinct()
+    ends = F.array(F.struct("group", "member"), F.struct("group", F.col("group").alias("member")))
+    return bipartite_components(links.select(F.inline(ends)))
 
-    Merge: ids whose names fold to the same text (case, accents, spacing) are one person
-    when they share a co-author, directly or through a chain of such ids. Split: an id
-    whose papers fall into several groups with no co-author in common, and whose groups
-    publish mainly in different categories (most papers; ties to the smaller id), probably
-    covers several people.
 
-    Both tests are connected components over bipartite memberships: name-and-co-author
-    keys for merging, which only authors with a shared name get, and author-and-co-author
-    keys for splitting, one for each author and co-author of a paper.
+def _same_persons(named: DataFrame, rows: DataFrame, recurring: DataFrame) -> DataFrame:
+    """Author ids of one folded name linked by common co-authors: (author_id, person_id).
+
+    Two such ids share a co-author on one paper, which then has three authors or more, or
+    on two papers, which only a recurring author can have.
     """
-    rows = bridge_rows(bridge)
-    named = authors.select("author_id", "author_name", folded_name(F.col("author_name")).alias("folded_name"))
-    shared_name = named.groupBy("folded_name").agg(F.count(F.lit(1)).alias("ids")).filter("ids >= 2")
-    candidates = named.join(shared_name.select("folded_name"), "folded_name")
-    links = (
-        candidates.join(rows, "author_id")
-        .join(rows.select("paper_id", F.col("author_id").alias("coauthor")), "paper_id")
-        .filter(F.col("author_id") != F.col("coauthor"))
-        .select("author_id", "folded_name", "coauthor")
+    shared_name = named.groupBy("folded_name").agg(F.min("author_id").alias("name_id"), F.count(F.lit(1)).alias("ids"))
+    candidates = (
+        named.join(shared_name.filter("ids >= 2"), "folded_name")
+        .select("author_id", "name_id")
         .distinct()
+        .join(rows, "author_id")
     )
-    merge_keys = links.select(
-        F.concat_ws("|", "folded_name", F.col("coauthor").cast("string")).alias("group"),
-        F.col("author_id").alias("member"),
-    )
-    persons = bipartite_components(merge_keys).select(
-        F.col("member").alias("author_id"), F.col("component").alias("person_id")
+    on_one_paper = candidates.filter("authors >= 3").select("name_id", "paper_id", F.lit(None).cast("bigint").alias("coauthor"), "author_id")
+    on_two_papers = (
+        pairs_across(candidates.select("paper_id", "author_id", "name_id"), recurring, "paper_id", "author_id")
+        .select("name_id", F.lit(None).cast("string").alias("paper_id"), F.col("other").alias("coauthor"), "author_id")
+        .distinct()
     )
+    linked = _linked(on_one_paper.unionByName(on_two_papers), ["name_id", "paper_id", "coauthor"], "author_id")
+    return linked.select(F.col("member").alias("author_id"), F.col("component").alias("person_id"))
 
-    author_papers = rows.select("author_id", "paper_id")
-    coauthored = author_papers.alias("p").join(
-        rows.alias("q"), (F.col("p.paper_id") == F.col("q.paper_id")) & (F.col("p.author_id") != F.col("q.author_id"))
-    ).select(
-        F.concat_ws("|", F.col("p.author_id").cast("string"), F.col("q.author_id").cast("string")).alias("group"),
-        F.concat_ws("|", F.col("p.author_id").cast("string"), F.col("p.paper_id")).alias("member"),
-        F.col("p.author_id").alias("author_id"),
-        F.col("p.paper_id").alias("paper_id"),
+
+def _paper_clusters(recurring: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per recurring author, the groups of its papers without a common co-author, and their main categories.
+
+    An author is settled, with a single group, if one of the most active authors of its
+    papers is on all of them; co-authors are compared for the others only.
+    """
+    most_active = Window.partitionBy("paper_id").orderBy(F.desc("papers"), "author_id")
+    leaders = (
+        recurring.withColumn("place", F.row_number().over(most_active))
+        .filter(F.col("place") <= LEADING_AUTHORS)
+        .select("paper_id", F.col("author_id").alias("leader"))
     )
-    clusters = bipartite_components(coauthored.select("group", "member"))
-    paper_cats = facts.filter(F.col("category_id").isNotNull()).select("paper_id", "category_id").distinct()
-    cluster_cats = (
-        coauthored.select("member", "author_id", "paper_id")
+    settled = (
+        recurring.join(leaders, "paper_id")
+        .filter(F.col("author_id") != F.col("leader"))
+        .groupBy("author_id", "leader")
+        .agg(F.count(F.lit(1)).alias("together"), F.first("papers").alias("papers"))
+        .filter(F.col("together") == F.col("papers"))
+        .select("author_id")
         .distinct()
-        .join(clusters, "member")
+    )
+    compared = recurring.join(settled, "author_id", "left_anti")
+    coauthored = pairs_across(compared.select("paper_id", "author_id", "row_id"), recurring, "paper_id", "author_id")
+    linked = _linked(coauthored, ["author_id", "other"], "row_id").withColumnRenamed("member", "row_id")
+    paper_cats = facts.filter(F.col("category_id").isNotNull()).select("paper_id", "category_id").distinct()
+    clusters = (
+        compared.join(linked, "row_id", "left")
         .join(paper_cats, "paper_id", "left")
-        .groupBy("author_id", "component")
+        .groupBy("author_id", F.coalesce("component", "row_id").alias("cluster"))
         .agg(F.mode("category_id", True).alias("main_category"))
     )
-    splits = cluster_cats.groupBy("author_id").agg(
+    return clusters.groupBy("author_id").agg(
         F.count(F.lit(1)).alias("paper_clusters"),
         F.count_distinct("main_category").alias("cluster_categories"),
     )
+
+
+def author_disambiguation(authors: DataFrame, bridge: DataFrame, facts: DataFrame) -> DataFrame:
+    """Resolve stored author ids to persons, and flag ids that look like several people.
+
+    Merge: ids whose names fold to the same text (case, accents, spacing) are one person
+    when they share a co-author, directly or through a chain of such ids. Split: an id
+    whose papers fall into several groups with no co-author in common, and whose groups
+    publish mainly in different categories (most papers; ties to the smaller id), probably
+    covers several people. Papers without co-authors form no group.
+
+    Only authors with several co-authored papers can link papers, so the many authors of a
+    large collaboration who appear nowhere else are never paired with each other.
+    """
+    named = written(
+        authors.select("author_id", "author_name", folded_name(F.col("author_name")).alias("folded_name")), "folded-names"
+    )
+    distinct_rows = bridge_rows(bridge).dropna()
+    sizes = distinct_rows.groupBy("paper_id").agg(F.count(F.lit(1)).alias("authors"))
+    rows = written(distinct_rows.join(sizes, "paper_id").filter("authors >= 2"), "coauthored-papers")
+    activity = rows.groupBy("author_id").agg(F.count(F.lit(1)).alias("papers"))
+    recurring = written(
+        rows.join(activity.filter("papers >= 2"), "author_id").select(
+            "paper_id", "author_id", "papers", F.monotonically_increasing_id().alias("row_id")
+        ),
+        "recurring-authors",
+    )
+    persons = _same_persons(named, rows, recurring)
+    splits = activity.join(_paper_clusters(recurring, facts), "author_id", "left").select(
+        "author_id", F.coalesce("paper_clusters", F.lit(1)).alias("paper_clusters"), "cluster_categories"
+    )
     merged = persons.groupBy("person_id").agg(F.array_sort(F.collect_set("author_id")).alias("merged_ids"))
     return (
         named.join(persons, "author_id", "left")

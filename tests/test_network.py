@@ -157,6 +157,67 @@ def test_disambiguation_merges_only_same_folded_names_with_shared_coauthors(spar
                 assert any(set(adj[i]) & set(adj[j]) for j in ids if j != i)
 
 
+def _chains(keys):
+    """Groups of members linked by common keys."""
+    chains = []
+    for linked in keys.values():
+        apart = [c for c in chains if not c & linked]
+        chains = [*apart, set(linked).union(*(c for c in chains if c & linked))]
+    return chains
+
+
+@pytest.mark.parametrize("leading", [1, 3])
+def test_disambiguation_matches_brute_force(spark, monkeypatch, leading):
+    """Made-up authors: few names, papers of one to five authors, and missing categories."""
+    monkeypatch.setattr(A, "LEADING_AUTHORS", leading)
+    rng = random.Random(5)
+    names = {a: f"N{rng.randrange(25)}" for a in range(60)}
+    by_paper = {f"p{i}": set(rng.sample(range(60), rng.choice([1, 2, 2, 3, 5]))) for i in range(90)}
+    category = {p: rng.choice([1, 2, 3, None]) for p in by_paper}
+    merge, split = defaultdict(set), defaultdict(lambda: defaultdict(set))
+    for paper, team in by_paper.items():
+        for a in team:
+            for b in team - {a}:
+                merge[names[a], b].add(a)
+                split[a][b].add(paper)
+    persons = {a: sorted(c) for c in _chains(merge) for a in c}
+    want = {}
+    for a in names:
+        chains = _chains(split[a])
+        mains = set()
+        for chain in chains:
+            filed = [category[p] for p in chain if category[p]]
+            mains |= {min(filed, key=lambda c: (-filed.count(c), c))} if filed else set()
+        ids = persons.get(a, [a])
+        want[a] = (ids[0], ids, len(chains), len(chains) >= 2 and len(mains) >= 2)
+    got = A.author_disambiguation(
+        spark.createDataFrame([*names.items()], "author_id bigint, author_name string"),
+        spark.createDataFrame([(p, a) for p, team in by_paper.items() for a in team], "paper_id string, author_id bigint"),
+        spark.createDataFrame([*category.items()], "paper_id string, category_id bigint"),
+    )
+    assert {r.author_id: (r.person_id, r.merged_ids, r.paper_clusters, r.split_suspect) for r in got.collect()} == want
+    assert len({c for _, _, c, _ in want.values()}) > 2 and any(len(ids) > 1 for _, ids, _, _ in want.values())
+
+
+def test_disambiguation_does_not_pair_the_authors_of_a_large_paper(spark, monkeypatch):
+    """Made-up collaboration of 300 authors, of whom one wrote another paper."""
+    sizes = []
+
+    def counted(memberships):
+        sizes.append(memberships.count())
+        return G.bipartite_components(memberships)
+
+    monkeypatch.setattr(A, "bipartite_components", counted)
+    team = [("large", a) for a in range(300)] + [("small", 0), ("small", 300)]
+    got = A.author_disambiguation(
+        spark.createDataFrame([(a, f"N{a}") for a in range(301)], "author_id bigint, author_name string"),
+        spark.createDataFrame(team, "paper_id string, author_id bigint"),
+        spark.createDataFrame([("large", 1), ("small", 2)], "paper_id string, category_id bigint"),
+    )
+    assert {r.author_id: r.paper_clusters for r in got.collect()} == {0: 2} | dict.fromkeys(range(1, 301), 1)
+    assert sum(sizes) <= 2 * len(team)
+
+
 def _brute_triangles(bridge_rows):
     by_paper = defaultdict(set)
     for p, a in bridge_rows:
