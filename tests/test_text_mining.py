@@ -1,10 +1,14 @@
+import random
+from hashlib import sha256
 from itertools import combinations
 
 import pytest
 
 from paperlake import jobs
+from paperlake.operators import text_mining as TM
 from paperlake.operators.silver import SILVER_BATCH_SQL
 from paperlake.operators.text_mining import PAPER_KEYWORDS_SQL, term_counts
+from paperlake.sources.tables import written
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -37,6 +41,54 @@ def test_near_duplicates_match_brute_force(spark, sf_dir, duck):
         assert abs(got[k] - v) < 1e-12
 
 
+def made_up_abstracts():
+    """Invented abstracts by title: a passage in all of them, and edited, repeated and very short ones."""
+    rng = random.Random(3)
+    passage = [f"common{i}" for i in range(30)]
+    abstracts = {}
+    for i in range(30):
+        words = [f"w{rng.randrange(5000)}" for _ in range(rng.randrange(60, 200))] + passage
+        abstracts[f"base {i}"] = " ".join(words)
+        for edit in range(3):
+            changed = list(words)
+            for _ in range(edit):
+                changed[rng.randrange(len(words))] = "Edited"
+            abstracts[f"copy {i} {edit}"] = " ".join(changed[edit:])
+    return abstracts | {"short a": "one two three four", "short b": "one two three four", "none a": "", "none b": ""}
+
+
+def silver_of(spark, abstracts):
+    rows = [(i, title, text) for i, (title, text) in enumerate(abstracts.items())]
+    return spark.createDataFrame(rows, "ingest_seq bigint, Title_Cleaned string, Abstract_Cleaned string")
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.9])
+def test_edited_abstracts_are_found_like_by_brute_force(spark, threshold):
+    abstracts = made_up_abstracts()
+    sets = {sha256(title.encode()).hexdigest(): shingle_set(text) for title, text in abstracts.items()}
+    alike = {(p, q): len(sets[p] & sets[q]) / max(len(sets[p] | sets[q]), 1) for p, q in combinations(sorted(sets), 2)}
+    want = {pair: similarity for pair, similarity in alike.items() if similarity >= threshold}
+    found = TM.near_duplicate_abstracts(silver_of(spark, abstracts), threshold).collect()
+    assert {(r.paper_a, r.paper_b): r.similarity for r in found} == pytest.approx(want)
+    assert len(found) == len(want) and 30 < sum(s < 1 for s in want.values())
+
+
+def test_only_shingles_of_several_abstracts_are_kept(spark, monkeypatch):
+    kept = {}
+
+    def noted(df, label):
+        kept[label] = written(df, label)
+        return kept[label]
+
+    monkeypatch.setattr(TM, "written", noted)
+    # Invented words: two abstracts alike but for their last word, and twenty unlike all others.
+    alike = {t: " ".join([f"a{i}" for i in range(100)] + [t]) for t in ("x", "y")}
+    others = {f"o{n}": " ".join(f"o{n}w{i}" for i in range(100)) for n in range(20)}
+    found = TM.near_duplicate_abstracts(silver_of(spark, alike | others)).collect()
+    assert [r.similarity for r in found] == [96 / 98]
+    assert [(r["size"], len(r.hashes)) for r in kept["common-shingles"].collect()] == [(97, 96)] * 2
+
+
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 def test_keywords_match_sql(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
